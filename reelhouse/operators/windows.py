@@ -1,9 +1,9 @@
 """Window operators that stay balanced when one key holds a large share of rows.
 
-A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
-one task. The rental chain's house account alone holds about a tenth of all
-rentals, so per-key windows are split into (key, time bucket) groups and
-stitched back together with a small per-bucket summary.
+A plain ``lag`` or ``lead`` over ``Window.partitionBy(key)`` sends every row
+of a key to one task. The rental chain's house account alone holds about a
+tenth of all rentals, so per-key windows are split into (key, time bucket)
+groups and stitched back together with a small per-bucket summary.
 """
 
 from __future__ import annotations
@@ -12,6 +12,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _neighbour_in_key(df: DataFrame, key: str, order: list[str], bucket: Column,
+                      carry: list[str], prefix: str, forward: bool) -> DataFrame:
+    fields = list(dict.fromkeys(order + carry))
+    packed = F.struct(*[F.col(c) for c in fields])
+    staged = df.withColumn("_bucket", bucket).withColumn("_row", packed)
+
+    step = F.lead if forward else F.lag
+    inner = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
+    staged = staged.withColumn("_near_in", step("_row").over(inner))
+
+    # The struct's leading fields are the order columns, so the greatest
+    # (least) struct is the bucket's last (first) row.
+    edge = F.min("_row") if forward else F.max("_row")
+    summary = staged.groupBy(key, "_bucket").agg(edge.alias("_edge"))
+    across = Window.partitionBy(key).orderBy("_bucket")
+    summary = summary.withColumn("_near_bucket", step("_edge").over(across)).drop("_edge")
+
+    joined = staged.join(summary, [key, "_bucket"], "left")
+    near = F.coalesce(F.col("_near_in"), F.col("_near_bucket"))
+    out = joined.withColumns({f"{prefix}{c}": near[c] for c in carry})
+    return out.drop("_bucket", "_row", "_near_in", "_near_bucket")
+
+
 def previous_in_key(df: DataFrame, key: str, order: list[str], bucket: Column,
                     carry: list[str], prefix: str = "previous_") -> DataFrame:
     """Attach the previous row's ``carry`` columns within each ``key``.
@@ -26,20 +49,11 @@ def previous_in_key(df: DataFrame, key: str, order: list[str], bucket: Column,
     preceding bucket, joined back on (key, bucket). No task sees more than
     one bucket of one key, and the result equals the plain per-key ``lag``.
     """
-    fields = list(dict.fromkeys(order + carry))
-    packed = F.struct(*[F.col(c) for c in fields])
-    staged = df.withColumn("_bucket", bucket).withColumn("_row", packed)
+    return _neighbour_in_key(df, key, order, bucket, carry, prefix, forward=False)
 
-    inner = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
-    staged = staged.withColumn("_prev_in", F.lag("_row").over(inner))
-
-    # The greatest struct is the bucket's last row, because the struct's
-    # leading fields are the order columns.
-    summary = staged.groupBy(key, "_bucket").agg(F.max("_row").alias("_last"))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    summary = summary.withColumn("_prev_bucket", F.lag("_last").over(across)).drop("_last")
 
-    joined = staged.join(summary, [key, "_bucket"], "left")
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"))
-    out = joined.withColumns({f"{prefix}{c}": prev[c] for c in carry})
-    return out.drop("_bucket", "_row", "_prev_in", "_prev_bucket")
+def next_in_key(df: DataFrame, key: str, order: list[str], bucket: Column,
+                carry: list[str], prefix: str = "next_") -> DataFrame:
+    """Attach the next row's ``carry`` columns within each ``key``; see
+    :func:`previous_in_key`. The last row of a key gets NULLs."""
+    return _neighbour_in_key(df, key, order, bucket, carry, prefix, forward=True)

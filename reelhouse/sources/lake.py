@@ -9,13 +9,15 @@ rerun of a day is repeatable.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import run_date as run_date_col
+from reelhouse.operators.versions import latest_by
 
 RUN_DATE_COLUMNS: tuple[str, str, str] = ("exec_year", "exec_month", "exec_day")
 
@@ -73,16 +75,12 @@ def latest_versions(df: DataFrame, key: str, updated: str | None = "last_update"
     """Newest ingested version of each key, run-date columns dropped.
 
     Newest means greatest ``updated`` (NULL oldest), then latest run date;
-    rows still tied are whole repeats. The rows of a key are few (one per
-    ingested version), so ranking inside the key is bounded work.
+    rows still tied are whole repeats. Computed as an aggregate, so the
+    many versions of a busy key are combined map-side.
     """
     df = restrict_run_dates(df, as_of=as_of)
-    order: list[Column] = []
-    if updated is not None:
-        order.append(F.col(updated).desc_nulls_last())
-    order += [F.col(c).desc() for c in RUN_DATE_COLUMNS]
-    ranked = df.withColumn("_version_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    return ranked.where("_version_rank = 1").drop("_version_rank", *RUN_DATE_COLUMNS)
+    order = ([updated] if updated else []) + list(RUN_DATE_COLUMNS)
+    return latest_by(df, key, order).drop(*RUN_DATE_COLUMNS)
 
 
 def batch_run_dates(df: DataFrame) -> list[dt.date]:
@@ -110,7 +108,7 @@ def write_batch(df: DataFrame, path: str, run_date: dt.date) -> WriteResult:
     every other batch stays. The row count comes from the write itself.
     """
     stamped = stamp_run_date(df, run_date)
-    obs = Observation("lake_batch")
+    obs = Observation(f"lake_batch_{uuid.uuid4().hex[:8]}")
     (stamped.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -125,7 +123,7 @@ def rewrite_partitions(df: DataFrame, path: str) -> WriteResult:
     ``df`` must not read from ``path`` (cut its lineage first); partitions
     absent from ``df`` are left untouched.
     """
-    obs = Observation("lake_rewrite")
+    obs = Observation(f"lake_rewrite_{uuid.uuid4().hex[:8]}")
     (df.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -51,3 +51,24 @@ def assert_same(df, con, sql: str, columns=None) -> None:
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}")
+
+
+def assert_one_of(df, con, candidates_sql: str, key) -> None:
+    """Each key appears once, as one of the candidate rows SQL gives for it.
+
+    For results where rows tied on every ordering column may be chosen
+    freely: the SQL returns all tied candidates per key.
+    """
+    cols = list(df.columns)
+    idx = [cols.index(k) for k in ([key] if isinstance(key, str) else key)]
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    cands = {}
+    for r in con.execute(candidates_sql).fetchall():
+        r = tuple(_norm(v) for v in r)
+        cands.setdefault(tuple(r[i] for i in idx), set()).add(r)
+    got_keys = Counter(tuple(r[i] for i in idx) for r in got)
+    assert all(n == 1 for n in got_keys.values()), "a key appears more than once"
+    assert set(got_keys) == set(cands), (
+        f"keys differ: missing {list(set(cands) - set(got_keys))[:3]}, extra {list(set(got_keys) - set(cands))[:3]}")
+    bad = [r for r in got if r not in cands[tuple(r[i] for i in idx)]]
+    assert not bad, f"{len(bad)} rows are no candidate, e.g. {bad[:3]}"
