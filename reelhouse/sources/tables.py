@@ -71,6 +71,20 @@ def declared_schema(name: str) -> StructType:
     return StructType.fromDDL(SOURCE_DDL[name])
 
 
+def declared_columns(name: str) -> list[str]:
+    """Declared column names of a source table, in order (no session needed)."""
+    names, depth, start, ddl = [], 0, 0, SOURCE_DDL[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split()[0])
+            start = i + 1
+    return names
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
