@@ -138,7 +138,7 @@ def publish_range(spark: SparkSession, df: DataFrame, table: str,
     columns = spark.table(table).columns
     obs = Observation(f"range_{uuid.uuid4().hex[:8]}")
     written_key = F.array(*[F.col(p).cast("string") for p in partition_by])
-    observed = df.select(*columns).observe(
+    observed = df.select(*columns).hint("rebalance", *partition_by).observe(
         obs, F.count(F.lit(1)).alias("rows"), F.collect_set(written_key).alias("parts"))
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)

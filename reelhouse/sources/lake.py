@@ -107,7 +107,7 @@ def write_batch(df: DataFrame, path: str, run_date: dt.date) -> WriteResult:
     Only the run date's partition is replaced (dynamic partition overwrite);
     every other batch stays. The row count comes from the write itself.
     """
-    stamped = stamp_run_date(df, run_date)
+    stamped = stamp_run_date(df, run_date).hint("rebalance")
     obs = Observation(f"lake_batch_{uuid.uuid4().hex[:8]}")
     (stamped.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
@@ -121,10 +121,12 @@ def rewrite_partitions(df: DataFrame, path: str) -> WriteResult:
     """Replace every run-date partition present in ``df`` at ``path``.
 
     ``df`` must not read from ``path`` (cut its lineage first); partitions
-    absent from ``df`` are left untouched.
+    absent from ``df`` are left untouched. The rebalance hint gathers each
+    partition's rows into few files, while adaptive execution still splits
+    an oversized batch over several tasks.
     """
     obs = Observation(f"lake_rewrite_{uuid.uuid4().hex[:8]}")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    (df.hint("rebalance", *RUN_DATE_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*RUN_DATE_COLUMNS)
