@@ -358,3 +358,11 @@ INGEST_ALL_SOURCES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_written FROM {t}"
     for t in ("countries", "languages", "cities", "addresses", "customers", "stores",
               "staff", "films", "inventory", "rentals", "payments"))
+
+DIM_DATE_SQL = f"""
+SELECT d AS date, CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_id,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week,
+       CAST(day(d) AS INTEGER) AS day_of_month, CAST(dayofyear(d) AS INTEGER) AS day_of_year
+FROM (SELECT CAST(unnest(generate_series(DATE '1750-01-01', {_D}, INTERVAL 1 DAY)) AS DATE) AS d)
+"""

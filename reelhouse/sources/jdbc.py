@@ -30,7 +30,7 @@ def split_bounds(spark: SparkSession, url: str, table: str, column: str,
     """Smallest and largest value of ``column``, from one aggregate the database runs."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) split_bounds"
     row = _reader(spark, url, options, DEFAULT_FETCH_SIZE).option("dbtable", query).load().first()
-    return row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"]
+    return row[0], row[1]
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, options: Mapping[str, str] | None = None,

@@ -7,6 +7,7 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     ("location", jobs.location, jobs.LOCATION_SQL),
+    ("dim_date", jobs.calendar, jobs.DIM_DATE_SQL),
     ("dim_customer", jobs.dim_customer, jobs.DIM_CUSTOMER_SQL),
     ("dim_staff", jobs.dim_staff, jobs.DIM_STAFF_SQL),
     ("dim_store", jobs.dim_store, jobs.DIM_STORE_SQL),
