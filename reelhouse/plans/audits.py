@@ -19,7 +19,7 @@ from reelhouse.operators.quality import (
 from reelhouse.plans import star
 from reelhouse.session import work_folder
 from reelhouse.sources.tables import (
-    SOURCE_TABLES, Tables, declared_columns, declared_schema, read_source,
+    SOURCE_TABLES, Tables, declared_columns, declared_schema, read_source, read_source_as_stored,
 )
 
 log = logging.getLogger("reelhouse.audits")
@@ -131,7 +131,7 @@ def source_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = []
     for name in PROFILED_TABLES:
-        rows += schema_check_rows(name, declared_schema(name), read_source(spark, root, name).schema)
+        rows += schema_check_rows(name, declared_schema(name), read_source_as_stored(spark, root, name).schema)
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
 

@@ -85,9 +85,26 @@ def declared_columns(name: str) -> list[str]:
     return names
 
 
+def source_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one source table stored as ``<root>/<name>.parquet``.
+
+    Declared tables are read with their declared schema, so no job is spent
+    inferring it from file footers and a job sees the columns it was written
+    for; :func:`read_source_as_stored` reads the files' own schema.
+    """
+    reader = spark.read
+    if name in SOURCE_DDL:
+        reader = reader.schema(SOURCE_DDL[name])
+    return reader.parquet(source_path(root, name))
+
+
+def read_source_as_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one source table with the schema stored in its files."""
+    return spark.read.parquet(source_path(root, name))
 
 
 class Tables(Mapping):
