@@ -88,12 +88,12 @@ def sales_fact(spark: SparkSession, root: str, run_date: dt.date = defaults.RUN_
 
 
 def dim_movie_compat(spark: SparkSession, root: str, run_date: dt.date = defaults.RUN_DATE) -> DataFrame:
-    """Movie dimension with the original warehouse's lossy types and default."""
+    """Movie dimension in the legacy layout: float prices and rating, legacy default."""
     return star.dim_movie(_tables(spark, root), run_date, compat=True)
 
 
 def sales_fact_compat(spark: SparkSession, root: str, run_date: dt.date = defaults.RUN_DATE) -> DataFrame:
-    """Sales fact with amounts truncated to whole numbers, as originally stored."""
+    """Sales fact in the legacy layout, amounts truncated to whole numbers."""
     return star.sales_fact(_tables(spark, root), run_date, compat=True)
 
 

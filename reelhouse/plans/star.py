@@ -5,7 +5,7 @@ filter on the driving table runs before any join, so it is pushed into the
 Parquet scan, and every lookup is narrowed to the columns the model needs.
 Models take a day range ``[first, last]``; a daily build passes one day.
 
-``compat=True`` reproduces the original warehouse's as-written values where
+``compat=True`` reproduces the legacy warehouse layout's values where
 those were lossy: 32-bit float prices, rating parsed as a float, the
 misspelled language default, and amounts truncated to whole numbers.
 """
@@ -23,7 +23,7 @@ from reelhouse.functions.columns import (
 )
 
 # Default language name for a film whose language is unknown; the second
-# value is the original warehouse's spelling, kept for compatibility.
+# value is the legacy layout's spelling, kept for compatibility.
 UNKNOWN_LANGUAGE = "unknown"
 UNKNOWN_LANGUAGE_COMPAT = "unknow"
 
@@ -130,7 +130,7 @@ def calendar(spark: SparkSession, last: dt.date, first: dt.date = CALENDAR_START
              compat: bool = False) -> DataFrame:
     """One row per day from ``first`` to ``last`` with its key and date parts.
 
-    ``compat=True`` repeats the original's defect of storing the year in the
+    ``compat=True`` repeats the legacy layout's defect of storing the year in the
     month and day columns.
     """
     days = (last - first).days + 1

@@ -112,7 +112,7 @@ def publish_whole(spark: SparkSession, df: DataFrame, table: str) -> Published:
 
 
 def append(spark: SparkSession, df: DataFrame, table: str) -> Published:
-    """Append ``df`` to ``table``: the original, non-repeatable write mode."""
+    """Append ``df`` to ``table``: the legacy, non-repeatable write mode."""
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
     df.select(*spark.table(table).columns).observe(obs, F.count(F.lit(1)).alias("rows")) \
         .write.insertInto(table, overwrite=False)

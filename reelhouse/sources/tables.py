@@ -1,6 +1,6 @@
 """Source tables of the rental chain's operational database.
 
-The declared schemas below are the contract between the operational database
+The declared schemas below are the agreement between the operational database
 and every job: names and Spark types, in source column order. Sources are read
 from a folder holding one Parquet dataset per table, ``<root>/<name>.parquet``,
 or from the lake (see :mod:`reelhouse.sources.lake`).
