@@ -88,3 +88,23 @@ def test_overdue_alerts_fire_only_for_late_copies(spark):
           AND (r.return_date IS NULL OR r.return_date > r.rental_date + to_days(CAST(f.rental_duration AS INTEGER)))
     """).fetchall()}
     assert want <= set(ids)
+
+
+def test_rentals_without_a_date_go_to_quarantine(spark, scratch):
+    # Made-up rentals: one has no rental_date.
+    ddl = ("rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
+           "return_date timestamp_ntz, staff_id bigint, last_update timestamp_ntz")
+    rows = [(1, dt.datetime(2024, 3, 5, 0, 0), 10, 100, None, 1, dt.datetime(2024, 3, 5, 0, 0)),
+            (2, None, 11, 101, None, 1, dt.datetime(2024, 3, 5, 1, 0)),
+            (3, dt.datetime(2024, 3, 5, 23, 59, 59, 999999), 12, 102, None, 2, dt.datetime(2024, 3, 6))]
+    spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(f"{scratch}/stage")
+    import glob
+    import os
+    import shutil
+    os.makedirs(f"{scratch}/in")
+    shutil.copy(glob.glob(f"{scratch}/stage/part-*.parquet")[0], f"{scratch}/in/rentals-0.parquet")
+    landed = jobs.stream_rentals_to_lake(spark, f"{scratch}/in", out=f"{scratch}/out", checkpoint=f"{scratch}/ck")
+    assert sorted((r["rental_id"], r["rental_day"]) for r in landed.collect()) == [
+        (1, dt.date(2024, 3, 5)), (3, dt.date(2024, 3, 5))]
+    held = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert [r["rental_id"] for r in held.collect()] == [2]
