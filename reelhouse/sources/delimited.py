@@ -10,7 +10,12 @@ declared schema, so a round trip returns the rows unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+# Stands for a quoted empty field while reading, so that it stays apart from
+# an unquoted empty field (NULL); the NUL character never occurs in text.
+_QUOTED_EMPTY = "\u0000"
 
 _COMMON = {
     "header": "true",
@@ -33,10 +38,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files written by :func:`write_csv` with a declared schema."""
-    return (spark.read.options(**_COMMON)
-            .option("multiLine", "true")
-            .option("mode", "FAILFAST")
-            .option("emptyValue", "")
-            .schema(schema)
-            .csv(path))
+    """Read CSV files written by :func:`write_csv` with a declared schema.
+
+    An unquoted empty field reads as NULL and a quoted one (``""``) as the
+    empty string.
+    """
+    raw = (spark.read.options(**_COMMON)
+           .option("multiLine", "true")
+           .option("mode", "FAILFAST")
+           .option("emptyValue", _QUOTED_EMPTY)
+           .schema(schema)
+           .csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields])
