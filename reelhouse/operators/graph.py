@@ -1,11 +1,4 @@
-"""Connected components over a bipartite graph of entities and shared tokens.
-
-Entities (customer accounts) are linked when they share a token (an address,
-a normalised e-mail). Linking through tokens, rather than pairing entities,
-keeps the edge count equal to the number of (entity, token) memberships: a
-token shared by a million accounts adds a million edges, not a trillion
-pairs.
-"""
+"""Connected components of an undirected graph given as a table of links."""
 
 from __future__ import annotations
 
@@ -15,42 +8,58 @@ from pyspark.sql import functions as F
 from reelhouse.session import cut_lineage
 
 
-class NoConvergence(RuntimeError):
-    """Label propagation did not settle within the allowed rounds."""
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """One row (node, component) per node of ``links``; component is its smallest member.
+
+    Alternates two star steps. The first points every larger neighbour of a
+    node at the smallest node around it, the second does the same for smaller
+    neighbours, so long chains halve again and again instead of passing one
+    label a step. It runs until nothing changes, however long the chains are.
+    Neighbour minima are combined before the shuffle and joins carry a plain
+    equality, so a node with very many links is split by adaptive execution.
+
+    Links with a null end are ignored; a node linked only to itself is its own
+    component; no links give no rows.
+    """
+    ends = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
+    stars = cut_lineage(ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    seen = None
+    while True:
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen or state[0] == 0:
+            break
+        seen = state
+        stars = cut_lineage(_small_star(_large_star(stars)))
+    roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component"))
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots).distinct()
 
 
 def connected_components(entities: DataFrame, memberships: DataFrame, entity: str = "id",
-                         token: str = "token", max_rounds: int = 200,
-                         checkpoint_every: int = 4) -> DataFrame:
+                         token: str = "token") -> DataFrame:
     """Smallest entity id of each entity's component: ``entity, component``.
 
-    Alternating min-label propagation: each token takes the smallest label
-    of its entities, then each entity the smallest label of its tokens,
-    until no label changes. Both steps are aggregations with map-side
-    combining, so a hot token costs one partial row per task. The plan is
-    checkpointed every few rounds to keep lineage short and recoverable.
-    Raises :class:`NoConvergence` rather than return unsettled labels.
+    Entities are linked when they share a token (an address, a normalised
+    e-mail). Each is linked to the smallest entity that holds its token, never
+    to all others, so a token held by a million accounts adds a million links.
+    Entities without a token are components of their own.
     """
-    edges = memberships.select(F.col(entity).alias("_e"), F.col(token).alias("_t")) \
-        .where(F.col("_e").isNotNull() & F.col("_t").isNotNull()).distinct()
-    edges = cut_lineage(edges)
-    labels = entities.select(F.col(entity).alias("_e")).distinct().withColumn("_l", F.col("_e"))
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        token_labels = edges.join(labels, "_e").groupBy("_t").agg(F.min("_l").alias("_tl"))
-        offered = edges.join(token_labels, "_t").groupBy("_e").agg(F.min("_tl").alias("_o"))
-        updated = (labels.join(offered, "_e", "left")
-                   .select("_e", F.least("_l", F.coalesce("_o", "_l")).alias("_l"),
-                           (F.coalesce("_o", "_l") < F.col("_l")).alias("_changed")))
-        if round_no % checkpoint_every == 0:
-            updated = cut_lineage(updated)
-        else:
-            updated = updated.persist()
-        changed = updated.where("_changed").limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = updated
-        labels = updated.select("_e", "_l")
-        if changed == 0:
-            return labels.select(F.col("_e").alias(entity), F.col("_l").alias("component"))
-    raise NoConvergence(f"components not settled after {max_rounds} rounds")
+    held = memberships.select(F.col(entity).alias("e"), F.col(token).alias("t")) \
+        .where("e is not null and t is not null")
+    links = held.join(held.groupBy("t").agg(F.min("e").alias("first")), "t").where("e != first")
+    found = link_components(links, "e", "first").withColumnRenamed("node", "e")
+    return entities.select(F.col(entity).alias("e")).distinct().join(found, "e", "left") \
+        .select(F.col("e").alias(entity), F.coalesce("component", "e").alias("component"))
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node among it and them."""
+    both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.join(low, "u").where("v >= u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    low = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    moved = pairs.join(low, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(low.select("u", F.col("m").alias("v"))).distinct()
