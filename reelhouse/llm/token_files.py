@@ -33,7 +33,7 @@ STRIDE = 1024
 #: A rule stands for no more ids than this.
 LONGEST = 1024
 #: Distinct words kept by a task before it starts its cache anew.
-CACHED = 600_000
+CACHED = 400_000
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -46,12 +46,12 @@ class WordEncoder:
     """Texts to ids with the tokenizers library, each distinct word once.
 
     For vocabularies that lower-case, drop white space and split with a
-    pattern, given as the text of their JSON file. Words between ASCII blanks
-    never merge, so each is encoded by itself: ASCII and Latin words by the
-    library's BPE model, all others by its whole pipeline.
+    pattern, given as the text of their JSON file. Texts in ASCII and Latin-1
+    are split with that pattern, and the library's BPE model encodes each
+    distinct part. All other texts go through the library as a whole.
     """
 
-    PLAIN = re.compile(r"[!-~¡-¬®-ÿ]+")
+    PLAIN = re.compile(r"[\t-\r -~¡-¬®-ÿ]*")
 
     def __init__(self, vocabulary: str):
         import json
@@ -70,40 +70,50 @@ class WordEncoder:
         self._begin()
 
     def _begin(self) -> None:
-        self.at, self.parts = {"": 0}, {}
-        self.starts, self.sizes, self.flat = array("q", [0]), array("q", [0]), array("I")
+        self.at: dict[str, int] = {}
+        self.starts, self.sizes, self.flat = array("q"), array("q"), array("I")
 
-    def _part(self, part: str) -> list[int]:
-        if part not in self.parts:
-            mapped = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
-            self.parts[part] = [t.id for t in self.model.tokenize(mapped)]
-        return self.parts[part]
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [bool(self.PLAIN.fullmatch(w)) and "<|" not in w for w in words]
-        others = iter(self.whole.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        for w, p in zip(words, plain):
-            ids = [i for part in self.pattern.findall(w.lower()) for i in self._part(part)] if p else next(others).ids
-            self.at[w] = len(self.sizes)
-            self.starts.append(len(self.flat))
-            self.sizes.append(len(ids))
-            self.flat.extend(ids)
+    def _learn(self, name: str, ids: list[int]) -> None:
+        self.at[name] = len(self.sizes)
+        self.starts.append(len(self.flat))
+        self.sizes.append(len(ids))
+        self.flat.extend(ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after another, and the number of each text's."""
         if len(self.at) > CACHED:
             self._begin()
-        split = [re.sub(r"[\t-\r]", " ", t).split(" ") for t in texts]
-        self._learn(list(set().union(*split) - self.at.keys()))
+        plain = [bool(self.PLAIN.fullmatch(t)) and "<|" not in t for t in texts]
+        split = [self.pattern.findall(t.lower()) if p else [t] for t, p in zip(texts, plain)]
+        others = [t for t, p in zip(texts, plain) if not p]
+        for t, e in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False)):
+            self._learn(t, e.ids)
+        for part in set().union(*split) - self.at.keys():
+            mapped = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
+            self._learn(part, [t.id for t in self.model.tokenize(mapped)])
         at = np.fromiter(map(self.at.__getitem__, chain.from_iterable(split)), np.int64)
-        sizes = np.frombuffer(self.sizes, np.int64)[at]
+        sizes = np.frombuffer(self.sizes, np.int64)[at] if len(at) else at
         ids = np.frombuffer(self.flat, np.uint32)[ragged(np.frombuffer(self.starts, np.int64)[at], sizes)] \
-            if self.flat else np.zeros(0, np.uint32)
+            if sizes.any() else np.zeros(0, np.uint32)
+        for t in others:
+            self.at.pop(t, None)  # whole texts would fill the cache
         ends = np.cumsum([len(words) for words in split])
         total = np.concatenate([[0], np.cumsum(sizes)])
         return ids, np.diff(total[ends], prepend=0)
 
 
+_encoders: dict[int, WordEncoder] = {}
+
+
+def encoder_of(vocabulary: str) -> WordEncoder:
+    """The encoder of a vocabulary, kept by the Python worker from one task to the next."""
+    key = hash(vocabulary)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = WordEncoder(vocabulary)
+    return _encoders[key]
+
+
 def compress(ids: np.ndarray, symbols: int, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the symbols that remain, the rules, and the number of ids each rule stands for.
 
@@ -206,7 +216,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, end: int, doc_id: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = encoder_of(shared.value)
         symbols = encoder.whole.get_vocab_size(with_added_tokens=True)
         held: list[tuple] = []
 
