@@ -101,3 +101,8 @@ def title_key(c: str | Column) -> Column:
 def run_date(year: str = "exec_year", month: str = "exec_month", day: str = "exec_day") -> Column:
     """Date assembled from the lake's run-date partition columns."""
     return F.make_date(F.col(year), F.col(month), F.col(day))
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A point in local time as a literal that no session time zone shifts."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

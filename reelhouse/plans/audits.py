@@ -124,13 +124,13 @@ def quarantine_rentals(spark: SparkSession, root: str, out: str | None = None) -
 CHECK_SCHEMA = "table_name string, column_name string, expected_type string, found_type string, ok boolean"
 
 
-def source_schema_check(spark: SparkSession, root: str) -> DataFrame:
-    """Declared against found column names and types of the twelve source tables.
+def source_schema_check(spark: SparkSession, root: str, names=PROFILED_TABLES) -> DataFrame:
+    """Declared against found column names and types of source tables, all twelve by default.
 
     Reads only the Parquet footers, never the data.
     """
     rows = []
-    for name in PROFILED_TABLES:
+    for name in names:
         rows += schema_check_rows(name, declared_schema(name), read_source_as_stored(spark, root, name).schema)
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
@@ -139,9 +139,9 @@ class SchemaMismatch(ValueError):
     """A source table does not have its declared columns and types."""
 
 
-def require_declared_schemas(spark: SparkSession, root: str) -> None:
+def require_declared_schemas(spark: SparkSession, root: str, names=PROFILED_TABLES) -> None:
     """Stop before any write when a source table differs from its declaration."""
-    bad = [r for r in source_schema_check(spark, root).collect() if not r["ok"]]
+    bad = [r for r in source_schema_check(spark, root, names).collect() if not r["ok"]]
     if bad:
         raise SchemaMismatch("; ".join(f"{r['table_name']}.{r['column_name']}: expected "
                                        f"{r['expected_type']}, found {r['found_type']}" for r in bad))

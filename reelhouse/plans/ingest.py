@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,19 @@ BY_ID = "by_id"
 FULL = "full"
 STRATEGIES = (BY_DATE, BY_ID, FULL)
 DEFAULT_DATE_COLUMN = "last_update"
+# Tables whose rows carry their date in another column.
+DATE_COLUMNS = {"payments": "payment_date"}
+
+
+@dataclass(frozen=True)
+class Load:
+    """How a table is loaded each day: by date or by id, and by which column."""
+
+    strategy: str = BY_DATE
+    column: str = DEFAULT_DATE_COLUMN
+
+
+DAILY_LOADS = {name: Load(column=DATE_COLUMNS.get(name, DEFAULT_DATE_COLUMN)) for name in SOURCE_TABLES}
 
 
 @dataclass(frozen=True)
@@ -86,7 +100,8 @@ def ingest(spark: SparkSession, source: DataFrame, lake_path: str, run_date: dt.
     ``by_id`` (needs ``column``) or ``full``. A missing or empty lake table
     means a first, full load, as does a mark that is NULL. An unknown
     strategy, or a run date older than the newest partition, raises before
-    anything is read or written. An empty delta writes nothing.
+    anything is written; that also holds for full loads. The source is read once. An empty delta
+    writes nothing, and on a rerun empties the day's earlier batch.
     """
     if isinstance(run_date, dt.datetime) or not isinstance(run_date, dt.date):
         raise TypeError(f"run_date must be a datetime.date, got {run_date!r}")
@@ -95,23 +110,20 @@ def ingest(spark: SparkSession, source: DataFrame, lake_path: str, run_date: dt.
     if strategy == BY_ID and not column:
         raise ValueError("a by_id load needs the id column")
 
-    existing = None if strategy == FULL else lake.open_lake_table(spark, lake_path)
+    existing = lake.open_lake_table(spark, lake_path)
+    batches = lake.batch_run_dates(existing) if existing is not None else []
+    if batches and run_date < batches[-1]:
+        raise ValueError(f"run date {run_date} is older than the newest lake batch {batches[-1]}")
     mark = None
     chosen = FULL
-    if existing is not None:
-        batches = lake.batch_run_dates(existing)
-        if batches and run_date < batches[-1]:
-            raise ValueError(f"run date {run_date} is older than the newest lake batch {batches[-1]}")
+    if batches and strategy != FULL:
         chosen = strategy or BY_DATE
         column = column or DEFAULT_DATE_COLUMN
         earlier = lake.restrict_run_dates(existing, before=run_date)
         mark = high_water_mark(earlier, column, chosen)
     delta = rows_after(source, column, chosen, mark, lookback_days) if mark is not None else source
 
-    if delta.isEmpty():
-        log.info("ingest %s for %s: nothing past mark %s, no write", table or lake_path, run_date, mark)
-        return IngestResult(table, run_date, chosen, mark, 0)
-    result = lake.write_batch(delta, lake_path, run_date)
+    result = lake.write_batch(delta, lake_path, run_date, replaces=run_date in batches)
     log.info("ingest %s for %s (%s, mark %s): %d rows written",
              table or lake_path, run_date, chosen, mark, result.rows_written)
     return IngestResult(table, run_date, chosen, mark, result.rows_written)
@@ -133,25 +145,34 @@ def ingest_all(spark: SparkSession, source_root: str, lake_root: str, run_date:
     return spark.createDataFrame(report, "table_name string, rows_written bigint")
 
 
+def ingest_changes(spark: SparkSession, sources: Mapping[str, DataFrame], lake_root: str, run_date: dt.date,
+                   loads: Mapping[str, Load] = DAILY_LOADS) -> DataFrame:
+    """Load what changed in every source table since its last batch: ``table_name, rows_written``.
+
+    ``sources`` maps names to DataFrames from any reader: files
+    (``Tables.from_folder``) or a database (``jdbc.database_tables``). Each table has
+    its own strategy and column in ``loads``.
+    """
+    report = []
+    for name, load in loads.items():
+        done = ingest(spark, sources[name], f"{lake_root}/{name}", run_date, load.strategy, load.column, table=name)
+        report.append((name, done.rows_written))
+    return spark.createDataFrame(report, "table_name string, rows_written bigint")
+
+
 def lake_tables(spark: SparkSession, lake_root: str, as_of: dt.date | None = None,
                 names=SOURCE_TABLES):
     """The source tables as held in the lake: newest version per key.
 
-    Batches after ``as_of`` are ignored (for rebuilding a past day). A
-    table loaded once holds one version per key, so the ranking step runs
-    only for tables with more than one batch. Payments, whose key repeats
-    exact copies, are passed through.
+    Batches after ``as_of`` are ignored (for rebuilding a past day). Tables
+    without any batch are left out.
     """
     from reelhouse.sources.tables import PRIMARY_KEYS, Tables
 
     frames = {}
     for name in names:
-        df = spark.read.parquet(f"{lake_root}/{name}")
-        df = lake.restrict_run_dates(df, as_of=as_of)
-        key = PRIMARY_KEYS.get(name)
-        if name == "payments" or key is None or len(lake.batch_run_dates(df)) <= 1:
-            frames[name] = df.drop(*lake.RUN_DATE_COLUMNS)
-        else:
-            updated = "last_update" if "last_update" in df.columns else None
-            frames[name] = lake.latest_versions(df, key, updated)
+        df = lake.open_lake_table(spark, f"{lake_root}/{name}")
+        if df is not None:
+            updated = DATE_COLUMNS.get(name, DEFAULT_DATE_COLUMN)
+            frames[name] = lake.latest_versions(df, PRIMARY_KEYS[name], updated, as_of)
     return Tables.from_frames(frames)

@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import falls_on
 from reelhouse.plans import defaults, star, warehouse
-from reelhouse.plans.ingest import FULL, ingest, ingest_all, lake_tables
+from reelhouse.plans.audits import require_declared_schemas
+from reelhouse.plans.ingest import DAILY_LOADS, FULL, Load, ingest, ingest_all, ingest_changes, lake_tables
 from reelhouse.session import work_folder
 from reelhouse.sources import delimited
-from reelhouse.sources.tables import Tables, read_source
+from reelhouse.sources.tables import SOURCE_TABLES, Tables, read_source
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -222,7 +224,11 @@ def build_warehouse_range(spark: SparkSession, root: str, first: dt.date = defau
 
 def ingest_full_load(spark: SparkSession, root: str, table: str = "rentals",
                      run_date: dt.date = defaults.RUN_DATE, lake_root: str | None = None) -> DataFrame:
-    """First load of one source table into the lake; returns the lake table read back."""
+    """First load of one source table into the lake; returns the lake table read back.
+
+    A source whose columns or types differ from its declaration stops the job before it writes.
+    """
+    require_declared_schemas(spark, root, [table])
     lake_root = lake_root or work_folder(spark, "lake")
     path = f"{lake_root}/{table}"
     result = ingest(spark, read_source(spark, root, table), path, run_date, strategy=FULL, table=table)
@@ -235,9 +241,26 @@ def ingest_full_load(spark: SparkSession, root: str, table: str = "rentals",
 def ingest_all_sources(spark: SparkSession, root: str, run_date: dt.date = defaults.RUN_DATE,
                        lake_root: str | None = None) -> DataFrame:
     """Load all eleven source tables into an empty lake; rows written per table."""
+    require_declared_schemas(spark, root, SOURCE_TABLES)
     return ingest_all(spark, root, lake_root or work_folder(spark, "lake"), run_date)
 
 
+def load_and_build_day(spark: SparkSession, sources: Mapping[str, DataFrame], lake_root: str, database: str,
+                       run_date: dt.date, location: str | None = None,
+                       loads: Mapping[str, Load] = DAILY_LOADS) -> DataFrame:
+    """The daily operation: load what changed into the lake, then build the day's warehouse from it.
+
+    ``sources`` are the source tables from files or a database. Returns
+    ``run_date, layer, table_name, rows_written`` for every lake and warehouse
+    table. Running the newest day again changes nothing.
+    """
+    loaded = ingest_changes(spark, sources, lake_root, run_date, loads)
+    built = warehouse.build_warehouse_day(spark, lake_tables(spark, lake_root, as_of=run_date), database, run_date, location)
+    rows = [loaded.withColumn("layer", F.lit("lake")), built.withColumn("layer", F.lit("warehouse"))]
+    return rows[0].unionByName(rows[1]).select(F.lit(run_date).alias("run_date"), "layer", "table_name",
+                                               F.col("rows_written").cast("long").alias("rows_written"))
+
+
 # -- delimited export ----------------------------------------------------------
 
 def export_dimensions_delimited(spark: SparkSession, root: str, run_date: dt.date = defaults.RUN_DATE,

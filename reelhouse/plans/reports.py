@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import (
-    falls_on, hours_between, micros_between, month_start, strip_edges, week_start,
+    falls_on, hours_between, micros_between, month_start, strip_edges, wall_clock, week_start,
 )
 from reelhouse.operators.ranking import rank_within
 from reelhouse.operators.windows import previous_in_key
@@ -346,7 +346,7 @@ def fulltext_search(spark: SparkSession, root: str, words=defaults.SEARCH_WORDS)
 def overdue_rentals(spark: SparkSession, root: str, as_of: dt.datetime = defaults.AS_OF) -> DataFrame:
     """Rentals kept past their film's allowed duration, as of a point in time."""
     tables = _tables(spark, root)
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = wall_clock(as_of)
     rentals = tables["rentals"].where(F.col("rental_date").isNotNull() & (F.col("rental_date") <= at))
     inventory = tables["inventory"].select("inventory_id", "film_id")
     films = tables["films"].select("film_id", "rental_duration")
@@ -364,7 +364,7 @@ def overdue_rentals(spark: SparkSession, root: str, as_of: dt.datetime = default
 def outstanding_rentals(spark: SparkSession, root: str, as_of: dt.datetime = defaults.AS_OF) -> DataFrame:
     """Copies out with customers at a point in time, per store."""
     tables = _tables(spark, root)
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = wall_clock(as_of)
     out = tables["rentals"].where(
         (F.col("rental_date") <= at) & (F.col("return_date").isNull() | (F.col("return_date") > at)))
     inventory = tables["inventory"].select("inventory_id", "store_id")

@@ -11,15 +11,18 @@ Spark sends to the database as the query's ``WHERE`` clause.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.sources.tables import Tables
+
 DEFAULT_FETCH_SIZE = 1000
 
 
 def _reader(spark: SparkSession, url: str, options: Mapping[str, str] | None, fetch_size: int):
-    reader = spark.read.format("jdbc").option("url", url).option("fetchsize", str(fetch_size))
+    reader = (spark.read.format("jdbc").option("url", url).option("fetchsize", str(fetch_size))
+              .option("preferTimestampNTZ", "true"))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader
@@ -50,3 +53,9 @@ def read_jdbc(spark: SparkSession, url: str, table: str, options: Mapping[str, s
                       .option("lowerBound", str(lo)).option("upperBound", str(hi))
                       .option("numPartitions", str(slices)))
     return reader.load()
+
+
+def database_tables(spark: SparkSession, url: str, names: Iterable[str],
+                    options: Mapping[str, str] | None = None) -> Tables:
+    """The named tables of a database, opened when first used; filters on them run in the database."""
+    return Tables(lambda name: read_jdbc(spark, url, name, options), names)

@@ -84,13 +84,8 @@ def latest_versions(df: DataFrame, key: str, updated: str | None = "last_update"
 
 
 def batch_run_dates(df: DataFrame) -> list[dt.date]:
-    """Run dates present in a lake table, from its partition folders only."""
-    dates = set()
-    for path in df.inputFiles():
-        parts = dict(seg.split("=", 1) for seg in path.split("/") if "=" in seg)
-        if all(c in parts for c in RUN_DATE_COLUMNS):
-            dates.add(dt.date(*(int(parts[c]) for c in RUN_DATE_COLUMNS)))
-    return sorted(dates)
+    """Run dates that have rows in a lake table; reads partition columns only."""
+    return sorted(dt.date(*r) for r in df.select(*RUN_DATE_COLUMNS).distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -101,20 +96,26 @@ class WriteResult:
     partitions: tuple = ()
 
 
-def write_batch(df: DataFrame, path: str, run_date: dt.date) -> WriteResult:
+def write_batch(df: DataFrame, path: str, run_date: dt.date, replaces: bool = False) -> WriteResult:
     """Write one stamped batch as the run date's partition of a lake table.
 
     Only the run date's partition is replaced (dynamic partition overwrite);
-    every other batch stays. The row count comes from the write itself.
+    every other batch stays. The row count comes from the write itself, which
+    is the only time the source is read. No rows leave no partition; with
+    ``replaces`` the batch that an earlier run of the day wrote is emptied then.
     """
-    stamped = stamp_run_date(df, run_date).hint("rebalance")
+    stamped = stamp_run_date(df, run_date)
     obs = Observation(f"lake_batch_{uuid.uuid4().hex[:8]}")
     (stamped.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*RUN_DATE_COLUMNS)
         .parquet(path))
-    return WriteResult(int(obs.get["rows"]), (run_date,))
+    rows = int(obs.get["rows"])
+    if replaces and not rows:
+        day = "/".join(f"{c}={v}" for c, v in zip(RUN_DATE_COLUMNS, (run_date.year, run_date.month, run_date.day)))
+        df.limit(0).write.mode("overwrite").parquet(f"{path}/{day}")
+    return WriteResult(rows, (run_date,))
 
 
 def rewrite_partitions(df: DataFrame, path: str) -> WriteResult:

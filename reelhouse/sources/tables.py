@@ -8,6 +8,7 @@ or from the lake (see :mod:`reelhouse.sources.lake`).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,17 +73,8 @@ def declared_schema(name: str) -> StructType:
 
 
 def declared_columns(name: str) -> list[str]:
-    """Declared column names of a source table, in order (no session needed)."""
-    names, depth, start, ddl = [], 0, 0, SOURCE_DDL[name]
-    for i, ch in enumerate(ddl + ","):
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            names.append(ddl[start:i].strip().split()[0])
-            start = i + 1
-    return names
+    """Declared column names of a source table, in order; needs no session."""
+    return [c.split()[0] for c in re.sub(r"\(.*?\)", "", SOURCE_DDL[name]).split(",")]
 
 
 def source_path(root: str, name: str) -> str:

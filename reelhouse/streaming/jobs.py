@@ -15,42 +15,29 @@ with a continuous trigger instead.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reelhouse.functions.columns import minutes_between
 from reelhouse.session import work_folder
 from reelhouse.sources.lake import RUN_DATE_COLUMNS
 from reelhouse.sources.tables import declared_schema, read_source
 
-# The state function runs in Python workers; pickling this module by value
-# lets workers run it without the package installed on every node.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SESSION_GAP = "30 minutes"
-# A gap one microsecond wider than the session gap, so rentals exactly 30
-# minutes apart still share a session (Spark's session windows are open at
-# their end).
-_SESSION_MERGE_GAP = "30 minutes 1 microsecond"
+# Tasks that share the rows of one rental day in a micro-batch.
+FILES_PER_DAY = 4
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
+def file_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of one table's files under ``folder`` with its declared schema.
+    """Stream of one table under ``folder`` with its declared schema.
 
-    ``glob`` selects the table's files (default ``<table>.parquet`` and
-    ``<table>-*.parquet``-style names are matched by ``<table>*.parquet``).
+    The table may be single files named after it or folders of part files.
     """
-    reader = (spark.readStream.schema(declared_schema(table))
-              .option("pathGlobFilter", glob or f"{table}*.parquet"))
+    reader = spark.readStream.schema(declared_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def run_available(writer, checkpoint: str):
@@ -85,12 +72,12 @@ def land_rentals(rentals: DataFrame, lake_path: str, quarantine_path: str, check
 
     Two queries over the same source, each with its own checkpoint and an
     exactly-once file sink: every input row ends up once in exactly one place.
-    Each micro-batch is clustered by day first, so a batch writes one file
-    per day it touches rather than one per task and day.
+    Each micro-batch is dealt by day and one of a few shares of it first, so a
+    day gets few files while a busy day is still written by several tasks.
     """
     dated = (rentals.where(F.col("rental_date").isNotNull())
              .withColumn("rental_day", F.to_date("rental_date"))
-             .repartition("rental_day"))
+             .repartition("rental_day", F.pmod(F.xxhash64("rental_id"), F.lit(FILES_PER_DAY))))
     run_available(dated.writeStream.format("parquet").outputMode("append")
                   .option("path", lake_path).partitionBy("rental_day"), f"{checkpoint}/lake")
     undated = rentals.where(F.col("rental_date").isNull())
@@ -209,7 +196,7 @@ def stream_rental_payment_match(spark: SparkSession, root: str, out: str | None
 def staff_sessions(rentals: DataFrame) -> DataFrame:
     """Sessions per staff member: rentals no more than 30 minutes apart."""
     dated = rentals.where(F.col("rental_date").isNotNull())
-    grouped = dated.groupBy("staff_id", F.session_window("rental_date", _SESSION_MERGE_GAP)).agg(
+    grouped = dated.groupBy("staff_id", F.session_window("rental_date", SESSION_GAP)).agg(
         F.min("rental_date").alias("session_start"), F.max("rental_date").alias("_last"),
         F.count(F.lit(1)).alias("rentals"))
     return grouped.select("staff_id", "session_start",
@@ -249,68 +236,45 @@ def stream_store_open_rentals(spark: SparkSession, root: str, out: str | None =
 
 # -- overdue alerts ---------------------------------------------------------------
 
-ALERT_SCHEMA = ("rental_id long, customer_id long, store_id long, due timestamp_ntz, "
-                "return_date timestamp_ntz, alerted_at timestamp_ntz")
-_STATE_SCHEMA = "customer_id long, store_id long, due timestamp_ntz, return_date timestamp_ntz"
-
-
-def _epoch_millis(c):
-    """Milliseconds from 1970 of a wall-clock timestamp, read as UTC."""
-    return F.timestamp_diff("MILLISECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), c)
-
-
-def _alert_when_due(key, batches, state):
-    """Per rental: wait until the event-time clock passes ``due``, then alert
-    unless the copy came back by then."""
-    if state.hasTimedOut:
-        customer_id, store_id, due, returned = state.get
-        state.remove()
-        yield pd.DataFrame([{"rental_id": key[0], "customer_id": customer_id, "store_id": store_id,
-                             "due": due, "return_date": returned,
-                             "alerted_at": pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")}])
-        return
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.return_date is not None and not pd.isna(row.return_date) and row.return_date <= row.due:
-                if state.exists:
-                    state.remove()
-                continue
-            state.update((row.customer_id, row.store_id, row.due,
-                          None if pd.isna(row.return_date) else row.return_date))
-            state.setTimeoutTimestamp(int(row.due_ms))
-    yield pd.DataFrame(columns=["rental_id", "customer_id", "store_id", "due", "return_date", "alerted_at"])
-
-
-def overdue_alerts(rentals: DataFrame, inventory: DataFrame, films: DataFrame,
-                   lateness: str = "1 day") -> DataFrame:
-    """Alerts for copies not back within their film's rental duration.
-
-    The clock is the stream's event time (watermark on rental_date): a
-    rental's alert fires once the watermark passes its due time and no
-    return by then is known. State holds only rentals still waiting.
+def newest_rentals(rentals: DataFrame) -> DataFrame:
+    """The newest row of each rental seen so far, and when it changed.
+
+    Rows may arrive in any order and any time late: state holds one row a
+    rental and drops none (use the RocksDB state store for large histories).
+    """
+    changed = F.greatest("last_update", "rental_date")
+    row = F.struct("customer_id", "inventory_id", "rental_date", "return_date", changed.alias("changed"))
+    return (rentals.where(F.col("rental_date").isNotNull()).groupBy("rental_id")
+            .agg(F.max_by(row, F.struct(changed, "return_date")).alias("r")).select("rental_id", "r.*"))
+
+
+def overdue_at_clock(newest: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
+    """Rentals whose copy wasn't back by its due time, as far as the stream's clock has come.
+
+    The clock is the latest change among all rows, so a rental entered long
+    after its due time is overdue at once, and one returned in time never is.
     """
+    clock = newest.agg(F.max("changed").alias("clock"))
     copies = inventory.select("inventory_id", "film_id", "store_id")
-    durations = films.select("film_id", F.col("rental_duration").cast("int").alias("days"))
-    dated = (rentals.where(F.col("rental_date").isNotNull())
-             .withColumn("event_time", F.timestamp_millis(_epoch_millis(F.col("rental_date"))))
-             .withWatermark("event_time", lateness)
-             .join(copies, "inventory_id").join(durations, "film_id")
-             .withColumn("due", F.timestamp_add("DAY", F.col("days"), F.col("rental_date")))
-             .select("rental_id", "customer_id", "store_id", "return_date", "event_time", "due",
-                     _epoch_millis(F.col("due")).alias("due_ms")))
-    return dated.groupBy("rental_id").applyInPandasWithState(
-        _alert_when_due, ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    days = films.select("film_id", F.col("rental_duration").cast("int").alias("days"))
+    due = F.timestamp_add("DAY", F.col("days"), F.col("rental_date"))
+    return (newest.join(copies, "inventory_id").join(days, "film_id").withColumn("due", due).join(F.broadcast(clock))
+            .where((F.col("due") < F.col("clock")) & (F.col("return_date").isNull() | (F.col("return_date") > F.col("due"))))
+            .select("rental_id", "customer_id", "store_id", "due", "return_date"))
 
 
 def stream_overdue_alerts(spark: SparkSession, root: str, out: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
-    """Overdue alerts raised as event time passes on the rental stream."""
+    """Alerts for copies not back within their film's rental duration, as time passes on the rental stream."""
     out, checkpoint = _folders(spark, "stream_overdue_alerts", out, checkpoint)
-    alerts = overdue_alerts(file_stream(spark, root, "rentals"), read_source(spark, root, "inventory"),
-                            read_source(spark, root, "films"))
-    run_available(alerts.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
-    return spark.read.parquet(out)
+    inventory, films = read_source(spark, root, "inventory"), read_source(spark, root, "films")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overdue_at_clock(batch, inventory, films).write.mode("overwrite").parquet(out)
+
+    newest = newest_rentals(file_stream(spark, root, "rentals"))
+    run_available(newest.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    return spark.read.parquet(out)
 
 
 # -- reference SQL (DuckDB): each stream's final result over its whole input --
