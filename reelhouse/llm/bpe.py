@@ -26,7 +26,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Bytes from which a word is encoded with a heap.
 LONG = 64
 #: Distinct words kept by a task before it starts its cache anew.
-CACHED = 400_000
+CACHED = 200_000
 NONE = np.int64(2 ** 31)
 
 

@@ -33,7 +33,7 @@ STRIDE = 1024
 #: A rule stands for no more ids than this.
 LONGEST = 1024
 #: Distinct words kept by a task before it starts its cache anew.
-CACHED = 400_000
+CACHED = 300_000
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -33,7 +33,7 @@ FREQUENT = 8
 #: Weight of the prior, in texts, when the toxic share of a word is estimated.
 PRIOR = 4.0
 #: Distinct words kept by a task before it starts its cache anew.
-CACHED = 400_000
+CACHED = 120_000
 
 
 def letter_parts(word: str) -> set[str]:
@@ -186,15 +186,14 @@ class ToxicityModel:
         self.words, self.parts, self.number = Evidence(self.base), Evidence(self.base), {}
         if len({y for _, y in texts}) < 2:
             return
-        cut: dict[str, set[str]] = {}
         for words, y in texts:
             own = set(words)
             self.words.add(own, y)
-            self.parts.add({p for w in own for p in cut.setdefault(w, letter_parts(w))}, y)
+            self.parts.add({p for w in own for p in letter_parts(w)}, y)
         self.number = {w: i for i, w in enumerate((w for w, n in self.words.held.items() if n >= FREQUENT), 1)}
         ids, shares, real, labels = [], [], [], []
         for words, y in texts:  # of each text, the windows with the most evidence
-            known = {w: self._shares(w, cut[w], y) for w in set(words)}
+            known = {w: self._shares(w, letter_parts(w), y) for w in set(words)}
             own = np.array([known[w] for w in words], np.float32).reshape(-1, 3)
             total = np.concatenate([[0], np.cumsum(np.maximum(own[:, :2], 0).sum(axis=1))])
             starts = np.array(window_starts(len(words)))
@@ -274,7 +273,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", doc_id: str = "doc_id",
-                 each: int = 1000, chars: int = 20_000, rounds: int = 40) -> ToxicityModel:
+                 each: int = 700, chars: int = 10_000, rounds: int = 40) -> ToxicityModel:
     """Train on at most ``each`` documents of either label (1 is toxic) and ``chars`` characters of each.
 
     ``labels`` has the same ids as ``docs``. Rows without text, id or label are
