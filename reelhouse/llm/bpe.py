@@ -26,7 +26,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Bytes from which a word is encoded with a heap.
 LONG = 64
 #: Distinct words kept by a task before it starts its cache anew.
-CACHED = 200_000
+CACHED = 150_000
 NONE = np.int64(2 ** 31)
 
 
@@ -185,7 +185,7 @@ def codec(vocabulary: str) -> Codec:
     return _codecs[key]
 
 
-def slices(texts: list[str], chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: list[str], chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of a batch that hold about so many characters, for bounded memory."""
     start = size = 0
     for i, t in enumerate(texts):
@@ -220,6 +220,7 @@ def round_trip(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: s
                 if with_ids:
                     columns.append(pa.array(ids, pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names)
+        own.cache.clear()
 
     rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, n_tokens long, "

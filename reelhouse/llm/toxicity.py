@@ -288,7 +288,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
     texts = docs.select(F.col(doc_id).alias("doc"), F.substring(text, 1, chars).alias("text")).where("text is not null")
     found = sorted(texts.join(F.broadcast(ids), "doc").collect(), key=lambda r: (r["place"], r["text"]))
     toxic = sum(r["label"] for r in found)
-    return ToxicityModel([(r["text"], r["label"]) for r in found], toxic / max(1, len(found)), rounds)
+    model = ToxicityModel([(r["text"], r["label"]) for r in found], toxic / max(1, len(found)), rounds)
+    counts = {int(r[0]): r[1] for r in rows.groupBy(label).count().collect()}
+    if 0 < toxic < len(found):  # from the even mix of the sample to that of all labels
+        shift = math.log(counts[1] / counts[0]) - math.log(toxic / (len(found) - toxic))
+        model.scale = (model.scale[0], model.scale[1] + shift)
+    return model
 
 
 def _scored(model: ToxicityModel, text: int, use, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,7 +303,7 @@ def _scored(model: ToxicityModel, text: int, use, batches: Iterator[pa.RecordBat
     score = model.scorer()
     for b in batches:
         texts = [t or "" for t in b.column(text).to_pylist()]
-        for i, j in slices(texts, 2_000_000):
+        for i, j in slices(texts, 1_000_000):
             yield use(b.slice(i, j - i), score(texts[i:j]).astype(np.float64))
 
 
