@@ -45,18 +45,21 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Texts to ids with the tokenizers library, each distinct word once.
 
-    For vocabularies that lower-case, drop white space and split with a
-    pattern, given as the text of their JSON file. Texts in ASCII and Latin-1
-    are split with that pattern, and the library's BPE model encodes each
-    distinct part. All other texts go through the library as a whole.
+    For vocabularies that lower-case, drop white space and split into
+    contractions, runs of letters, single digits and runs of other characters,
+    given as the text of their JSON file. Texts in ASCII and Latin-1 are split
+    all at once as arrays of bytes, and the library's BPE model encodes each
+    distinct word. All other texts go through the library as a whole.
     """
 
     PLAIN = re.compile(r"[\t-\r -~¡-¬®-ÿ]*")
+    BLANK, LETTER, DIGIT, OTHER = range(4)
+    #: The kind of each character of Latin-1.
+    KINDS = np.array([0 if c.isspace() else 1 if c.isalpha() else 2 if c.isnumeric() else 3 for c in map(chr, range(256))], np.uint8)
+    #: What makes one word with an apostrophe before it.
+    CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
     def __init__(self, vocabulary: str):
-        import json
-
-        import regex
         from tokenizers import Tokenizer
 
         from reelhouse.llm.bpe import byte_letters
@@ -65,41 +68,64 @@ class WordEncoder:
         self.whole.no_truncation()
         self.whole.no_padding()
         self.model = self.whole.model
-        self.pattern = regex.compile(json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = {b: c for c, b in byte_letters().items()}
         self._begin()
 
     def _begin(self) -> None:
-        self.at: dict[str, int] = {}
+        self.at: dict[bytes, int] = {}
         self.starts, self.sizes, self.flat = array("q"), array("q"), array("I")
 
-    def _learn(self, name: str, ids: list[int]) -> None:
-        self.at[name] = len(self.sizes)
+    def _learn(self, word: bytes) -> None:
+        """Encode a word in Latin-1; white space has no ids."""
+        mapped = "" if word.isspace() else word.decode() if word.isascii() else \
+            "".join(map(self.letters.__getitem__, word.decode("latin-1").encode()))
+        ids = [t.id for t in self.model.tokenize(mapped)] if mapped else []
+        self.at[word] = len(self.sizes)
         self.starts.append(len(self.flat))
         self.sizes.append(len(ids))
         self.flat.extend(ids)
 
+    def split(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words and blanks of all texts in order, and the number of them up to the end of each text."""
+        data = np.frombuffer("\n".join([*texts, "\n\n"]).lower().encode("latin-1"), np.uint8)
+        kind = self.KINDS[data]
+        begins = np.ones(len(data), bool)
+        begins[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == self.DIGIT)
+        quotes = np.flatnonzero(begins[:-2] & (data[:-2] == ord("'")))
+        for end in self.CONTRACTIONS:
+            found = quotes[np.all([data[quotes + i] == c for i, c in enumerate(end, 1)], axis=0)]
+            begins[found + 1] = False
+            begins[found + 1 + len(end)] = True
+        starts = np.flatnonzero(begins)
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        return words.dictionary_encode(), np.searchsorted(starts, ends - 1)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after another, and the number of each text's."""
+        if not texts:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         if len(self.at) > CACHED:
             self._begin()
         plain = [bool(self.PLAIN.fullmatch(t)) and "<|" not in t for t in texts]
-        split = [self.pattern.findall(t.lower()) if p else [t] for t, p in zip(texts, plain)]
-        others = [t for t, p in zip(texts, plain) if not p]
-        for t, e in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False)):
-            self._learn(t, e.ids)
-        for part in set().union(*split) - self.at.keys():
-            mapped = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
-            self._learn(part, [t.id for t in self.model.tokenize(mapped)])
-        at = np.fromiter(map(self.at.__getitem__, chain.from_iterable(split)), np.int64)
-        sizes = np.frombuffer(self.sizes, np.int64)[at] if len(at) else at
+        words, ends = self.split([t if p else "" for t, p in zip(texts, plain)])
+        distinct = words.dictionary.to_pylist()
+        for word in distinct:
+            if word not in self.at:
+                self._learn(word)
+        at = np.fromiter(map(self.at.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        sizes = np.frombuffer(self.sizes, np.int64)[at]
         ids = np.frombuffer(self.flat, np.uint32)[ragged(np.frombuffer(self.starts, np.int64)[at], sizes)] \
             if sizes.any() else np.zeros(0, np.uint32)
-        for t in others:
-            self.at.pop(t, None)  # whole texts would fill the cache
-        ends = np.cumsum([len(words) for words in split])
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        return ids, np.diff(total[ends], prepend=0)
+        stops = np.concatenate([[0], np.cumsum(sizes)])[ends]
+        counts = np.diff(stops, prepend=0)
+        others = np.flatnonzero(~np.array(plain))
+        if len(others):
+            found = [e.ids for e in self.whole.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)]
+            counts[others] = [len(x) for x in found]
+            ids = np.insert(ids, np.repeat(stops[others], counts[others]), list(chain.from_iterable(found)))
+        return ids, counts
 
 
 _encoders: dict[int, WordEncoder] = {}

@@ -207,3 +207,13 @@ def test_copied_and_paraphrased_items_are_found(spark, docs):
     found = decontamination.leaks(rows, spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 2), (1, 3)}
     assert decontamination.leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_word_splits_match_the_library():
+    """Made-up strings of apostrophes, digits and letters, split as the vocabulary's own pattern does."""
+    encoder = token_files.WordEncoder(vocabulary("word_bpe_49k.json"))
+    parts = ["'", "s", "re", "ll", "X", " ", "\n", "1", "²", "é", "ª", ".", "''", "<|endoftext|>", "漢"]
+    texts = ["", "'", "'s", "it's", *map("".join, product(parts, repeat=3))]
+    ids, counts = encoder.encode(texts)
+    found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [e.ids for e in encoder.whole.encode_batch(texts, add_special_tokens=False)]
