@@ -99,3 +99,20 @@ def test_id_deltas_add_up_to_the_full_table(spark, scratch):
         ingest(spark, spark.createDataFrame(visible, DDL), path, day, strategy=BY_ID, column="id")
     got = sorted(r["id"] for r in spark.read.parquet(path).collect())
     assert got == list(range(1, 41))
+
+
+def test_rerun_without_rows_removes_the_days_earlier_batch(spark, scratch):
+    path = f"{scratch}/t"
+    ingest(spark, spark.createDataFrame(RUNS[0][1], DDL), path, dt.date(2024, 3, 5))
+    ingest(spark, spark.createDataFrame(RUNS[1][1], DDL), path, dt.date(2024, 3, 6))
+    ingest(spark, spark.createDataFrame(RUNS[0][1], DDL), path, dt.date(2024, 3, 6))   # nothing new any more
+    assert ids_on(spark, path, dt.date(2024, 3, 6)) == []
+    assert ids_on(spark, path, dt.date(2024, 3, 5)) == [1, 2]
+
+
+def test_full_load_refuses_an_older_run_date(spark, scratch):
+    path = f"{scratch}/t"
+    ingest(spark, spark.createDataFrame(RUNS[1][1], DDL), path, dt.date(2024, 3, 6), strategy="full")
+    with pytest.raises(ValueError):
+        ingest(spark, spark.createDataFrame(RUNS[0][1], DDL), path, dt.date(2024, 3, 5), strategy="full")
+    assert ids_on(spark, path, dt.date(2024, 3, 6)) == [1, 2, 3, 4]

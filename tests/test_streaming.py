@@ -108,3 +108,20 @@ def test_rentals_without_a_date_go_to_quarantine(spark, scratch):
         (1, dt.date(2024, 3, 5)), (3, dt.date(2024, 3, 5))]
     held = spark.read.parquet(f"{scratch}/out/quarantine")
     assert [r["rental_id"] for r in held.collect()] == [2]
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    src = data_dir("sf0.001")
+    spark.read.parquet(f"{src}/payments.parquet").repartition(3).write.parquet(f"{scratch}/in/payments.parquet")
+    assert_same(jobs.stream_payments_dedup(spark, f"{scratch}/in"), duck(src), jobs.STREAM_PAYMENTS_DEDUP_SQL)
+
+
+def test_staff_sessions_end_after_more_than_thirty_minutes(spark, scratch):
+    # Made-up rentals: gaps of exactly 30 minutes, then of one microsecond more.
+    start, half = dt.datetime(2024, 3, 5, 9), dt.timedelta(minutes=30)
+    times = [start, start + half, start + 2 * half + dt.timedelta(microseconds=1)]
+    rows = [(i, t, 10, 100, None, 1, t) for i, t in enumerate(times)]
+    ddl = ("rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
+           "return_date timestamp_ntz, staff_id bigint, last_update timestamp_ntz")
+    spark.createDataFrame(rows, ddl).write.parquet(f"{scratch}/in/rentals.parquet")
+    assert jobs.stream_staff_sessions(spark, f"{scratch}/in").count() == 2
