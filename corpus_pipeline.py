@@ -28,10 +28,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies; documents without an id stay."""
     groups = simhash.near_copies(docs, shingle=4, bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    first = groups.where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("first")).distinct()
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.columns import text_parts
+
 #: How byte-level vocabularies split text into words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes from which a word is encoded with a heap.
@@ -185,18 +187,6 @@ def codec(vocabulary: str) -> Codec:
     return _codecs[key]
 
 
-def slices(texts: list[str], chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of a batch that hold about so many characters, for bounded memory."""
-    start = size = 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= chars:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def round_trip(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
                with_ids: bool = False) -> DataFrame:
     """Encode every text, decode the ids, and return digests of both: doc_id, n_tokens, ids_sha256, decoded_sha256.
@@ -211,11 +201,10 @@ def round_trip(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for b in batches:
-            texts = [t or "" for t in b.column(1).to_pylist()]
-            for i, j in slices(texts):
-                found = own.encode_all(texts[i:j])
+            for i, texts in text_parts(b.column(1)):
+                found = own.encode_all(texts)
                 ids = [list(map(int, x.split(","))) if x else [] for x in found]
-                columns = [b.column(0)[i:j], pa.array(map(len, ids), pa.int64()), pa.array([digest(x.encode()) for x in found]),
+                columns = [b.column(0).slice(i, len(texts)), pa.array(map(len, ids), pa.int64()), pa.array([digest(x.encode()) for x in found]),
                            pa.array([digest(own.decode(x).encode()) for x in ids])]
                 if with_ids:
                     columns.append(pa.array(ids, pa.list_(pa.int32())))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -19,6 +24,19 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
+def text_parts(texts: pa.Array, size: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
+    """Runs of a batch's texts as Python strings, each with its first row; nulls become empty texts.
+
+    Only one run of about ``size`` bytes is unpacked at a time, so a task's
+    memory doesn't grow with the batch. A longer text is a run with few others.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    borders = np.flatnonzero(np.diff(ends // size)) + 1
+    for i, j in zip([0, *borders.tolist()], [*borders.tolist(), len(texts)]):
+        if i < j:
+            yield i, [t or "" for t in texts.slice(i, j - i).to_pylist()]
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` as a Parquet table in the session's shared folder, read back.
 

@@ -15,12 +15,15 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.columns import text_parts
+
 WORDS = re.compile(r"\w+")
 #: Words of a passage at most and of a window, and words from one window to the next.
 PASSAGE, STEP = 24, 6
@@ -66,10 +69,11 @@ def document_counts(docs: DataFrame, terms: dict[str, int], text: str) -> tuple[
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, found = shared.value, np.zeros(len(shared.value) + 1, np.int64)
         for b in batches:
-            for t in b.column(0).to_pylist():
-                found[0] += 1
-                own = list(map(terms.__getitem__, terms.keys() & set(WORDS.findall((t or "").lower()))))
-                found[own] += 1
+            for _, texts in text_parts(b.column(0)):
+                found[0] += len(texts)
+                for t in texts:
+                    own = list(map(terms.__getitem__, terms.keys() & set(WORDS.findall(t.lower()))))
+                    found[own] += 1
         held = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], ["term", "n"])
 
@@ -228,15 +232,10 @@ def _search(docs: DataFrame, rows: list[tuple], cosine: float, copied: float, pa
     shared = docs.sparkSession.sparkContext.broadcast((terms, search))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from itertools import chain, repeat
-
-        from reelhouse.llm.bpe import slices
-
         terms, search = shared.value
         for b in batches:
-            texts = [t or "" for t in b.column(1).to_pylist()]
-            for i, j in slices(texts, 1_000_000):
-                words = [WORDS.findall(t.lower()) for t in texts[i:j]]
+            for i, texts in text_parts(b.column(1)):
+                words = [WORDS.findall(t.lower()) for t in texts]
                 ids = np.fromiter(map(terms.get, chain.from_iterable(words), repeat(0)), np.int64)
                 best = search.find(ids, np.cumsum([len(w) for w in words]))
                 if best:

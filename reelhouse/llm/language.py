@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.columns import text_parts
 from reelhouse.llm.sampling import labelled_sample
 
 #: Letters that are walked side by side begin anew at the root after so many.
@@ -154,26 +155,24 @@ def languages(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast((model, model.numbers() if model else None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from reelhouse.llm.bpe import slices
-
         model, numbers = shared.value
         for b in batches:
-            texts = [t or "" for t in b.column(1).to_pylist()]
-            for i, j in slices(texts, 2_000_000):
-                names, scores = ["und"] * (j - i), np.zeros(j - i)
+            for i, texts in text_parts(b.column(1), 2_000_000):
+                n = len(texts)
+                names, scores = ["und"] * n, np.zeros(n)
                 if model:
-                    raw = np.frombuffer("\n".join([*texts[i:j], ""]).encode("utf-32-le", "replace"), np.uint32)
+                    raw = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "replace"), np.uint32)
                     own = numbers[raw]
-                    text_of = np.repeat(np.arange(j - i), [len(t) + 1 for t in texts[i:j]])
+                    text_of = np.repeat(np.arange(n), [len(t) + 1 for t in texts])
                     keep = (own != BLANK) | np.concatenate([[False], own[:-1] != BLANK])
                     own, text_of = own[keep], text_of[keep]
-                    sizes = np.bincount(text_of, minlength=j - i)
-                    has = np.bincount(text_of, own != BLANK, j - i) > 0
+                    sizes = np.bincount(text_of, minlength=n)
+                    has = np.bincount(text_of, own != BLANK, n) > 0
                     bits = model.phrases(own, sizes) * model.bits
                     shares = 2.0 ** ((bits.min(axis=1, keepdims=True) - bits) / 8)
                     scores = np.where(has, 1 / shares.sum(axis=1), 0.0)
                     names = [model.languages[k] if h else "und" for k, h in zip(bits.argmin(axis=1).tolist(), has.tolist())]
-                yield pa.RecordBatch.from_arrays([b.column(0)[i:j], pa.array(names), pa.array(scores, pa.float64())],
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(i, n), pa.array(names), pa.array(scores, pa.float64())],
                                                  ["doc", "lang_pred", "score"])
 
     rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.columns import text_parts
 from reelhouse.llm.sampling import labelled_sample
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -298,13 +299,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
 
 def _scored(model: ToxicityModel, text: int, use, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield ``use(rows, scores)`` for slices of bounded size; column ``text`` has the texts."""
-    from reelhouse.llm.bpe import slices
-
     score = model.scorer()
     for b in batches:
-        texts = [t or "" for t in b.column(text).to_pylist()]
-        for i, j in slices(texts, 1_000_000):
-            yield use(b.slice(i, j - i), score(texts[i:j]).astype(np.float64))
+        for i, texts in text_parts(b.column(text)):
+            yield use(b.slice(i, len(texts)), score(texts).astype(np.float64))
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
