@@ -15,6 +15,16 @@ from reelhouse.llm.columns import written
 from reelhouse.llm.queries import table, vocabulary
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key`` that no two rows share, in the order of doc_id; rows without an id come last.
+
+    Ids may be missing or repeated. The keys are written once, so that every
+    reader sees the same ones, also when a task runs again.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return written(docs.withColumn("key", key), "keyed")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that a model trained on the labelled ones finds toxic."""
     model = toxicity.fit_toxicity(docs, table(spark, folder, "labels"))
@@ -23,21 +33,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep long lines that five or more documents share in one of them only."""
-    kept = line_dedup.drop_common_lines(docs)
+    kept = line_dedup.drop_common_lines(with_key(docs), "key").drop("key")
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; documents without an id stay."""
-    groups = simhash.near_copies(docs, shingle=4, bits=4)
-    first = groups.where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    """Keep the document with the smallest id of each group of near copies."""
+    docs = with_key(docs)
+    first = simhash.near_copies(docs, "key", shingle=4, bits=4).where("key = component_id").select("key")
+    return docs.join(first, "key", "left_semi").drop("key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold a benchmark item."""
-    found = decontamination.leaks(docs, table(spark, folder, "benchmark"))
-    return docs.join(written(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    docs = with_key(docs)
+    found = decontamination.leaks(docs, table(spark, folder, "benchmark"), "key")
+    return docs.join(written(found.select("key").distinct(), "leaks"), "key", "left_anti").drop("key")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

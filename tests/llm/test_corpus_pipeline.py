@@ -37,6 +37,24 @@ def test_each_stage_takes_out_what_it_should_and_no_more(spark, scratch):
     assert found[2004] == 0
 
 
+def test_documents_with_missing_or_repeated_ids_pass_no_stage_untouched(spark, scratch):
+    # Made-up words.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(3000)]
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    item, copied, alone = prose(40), prose(300), prose(90)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    corpus = lambda rows: spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    rows = lambda stage, docs: sorted((r.doc_id or 0, r.text) for r in stage(spark, corpus(docs), scratch).collect())
+
+    lines = [(i, f"{prose(9)}\n{LINE}") for i in (None, None, None, 7, 7, 8)]
+    assert sum(LINE in t for _, t in rows(corpus_pipeline.drop_repeated_lines, lines)) == 1
+    copies = [(None, copied), (None, copied), (5, copied), (5, copied), (5, alone), (9, copied)]
+    assert rows(corpus_pipeline.drop_near_copies, copies) == sorted([(5, copied), (5, alone)])
+    leaks = [(None, f"{alone} {item}"), (None, alone), (3, f"{item} {alone}"), (3, copied)]
+    assert rows(corpus_pipeline.drop_benchmark_leaks, leaks) == sorted([(0, alone), (3, copied)])
+
+
 def test_an_empty_corpus_stays_empty(spark, scratch):
     tables = {"documents": "doc_id long, text string, lang string, source string, n_chars long",
               "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}
