@@ -5,12 +5,12 @@ sum of those vectors, every lane modulo a power of two. Equal sets of
 paragraphs (with repeats) give equal sums in any order, and a paragraph can be
 added to or taken from a fingerprint without the rest of the text.
 
-A vector is an array of 35 longs:
+A vector is an array of 65 longs:
 
 * four lanes modulo 2^62, each an independent hash of the whole paragraph.
   They tell different texts apart;
 * the number of phrases, modulo 2^62;
-* 120 lanes modulo 2^14, packed four to a long with a guard bit above each.
+* 120 lanes modulo 2^30, packed two to a long with a guard bit above each.
   Every phrase of the paragraph adds a hashed bit to each lane. Texts that
   share phrases have correlated lanes, which makes fingerprints comparable.
 
@@ -23,10 +23,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WIDE, LONGS, LANE = 2 ** 62 - 1, 15, 15
-ONES = sum(1 << LANE * i for i in range(4))
-KEPT = sum((2 ** 14 - 1) << LANE * i for i in range(4))
-GUARDS = sum(2 ** 14 << LANE * i for i in range(4))
+WIDE, LONGS, LANE = 2 ** 62 - 1, 60, 31
+KEPT = sum((2 ** 30 - 1) << LANE * i for i in range(2))
+GUARDS = sum(2 ** 30 << LANE * i for i in range(2))
+#: Phrases are first counted in lanes of 15 bits, four to a long, which hold the sums of so many.
+SHORT, RUN = 15, 2 ** 15 - 1
+ONES = sum(1 << SHORT * i for i in range(4))
 #: Phrases end at the blank after a punctuation mark or after a word ending in one of a few letters.
 PHRASE_END = r"\n|(?<=[.,;:!?)|ghky。，]) +"
 
@@ -38,17 +40,31 @@ def fingerprint(text: Column) -> Column:
         *[F.xxhash64(F.lit(i), p).bitwiseAND(F.lit(WIDE)).alias(f"w{i}") for i in range(4)]))
     wide = _summed(paragraphs, [f"w{i}" for i in range(4)], lambda p, name: p[name], WIDE)
     phrases = F.transform(F.split(F.lower(text), PHRASE_END), lambda p: F.xxhash64(p))
+    once = lambda values, use: F.flatten(F.transform(F.array(values), use))  # evaluates ``values`` a single time
+    counts = once(phrases, lambda hashes: F.concat(
+        F.array(F.size(hashes).cast("long")), _counted(hashes), once(F.transform(hashes, lambda h: F.xxhash64(h)), _counted)))
+    return F.concat(wide, counts)
+
+
+def _counted(hashes: Column) -> Column:
+    """60 lanes, two to a long, that count the set bits of some hashes."""
+    names = [f"b{i}" for i in range(15)]
     bit = lambda h, name: F.shiftrightunsigned(h, int(name[1:])).bitwiseAND(F.lit(ONES))
-    names = [f"b{i}" for i in range(LONGS)]
-    return F.concat(wide, F.array(F.size(phrases).cast("long")), _summed(phrases, names, bit, KEPT),
-                    _summed(F.transform(phrases, lambda h: F.xxhash64(h)), names, bit, KEPT))
+    lane = lambda c, i: F.shiftrightunsigned(c, SHORT * i).bitwiseAND(F.lit(RUN))
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(hashes) - 1) / RUN).cast("int")),
+                       lambda i: _summed(F.slice(hashes, i * RUN + 1, F.lit(RUN)), names, bit))
+    spread = lambda sums: F.flatten(F.transform(sums, lambda c: F.array(*[
+        lane(c, i) + F.shiftleft(lane(c, i + 1), LANE) for i in (0, 2)])))
+    return F.aggregate(runs, F.array_repeat(F.lit(0).cast("long"), LONGS // 2), lambda acc, sums: F.zip_with(
+        acc, spread(sums), lambda x, y: (x + y).bitwiseAND(F.lit(KEPT))))
 
 
-def _summed(values: Column, names: list[str], part, mask: int) -> Column:
-    """Sums of ``part(value, name)`` for each name, kept under the mask after every step."""
+def _summed(values: Column, names: list[str], part, mask: int | None = None) -> Column:
+    """Sums of ``part(value, name)`` for each name, kept under the mask, if any, after every step."""
     zero = F.struct(*[F.lit(0).cast("long").alias(n) for n in names])
+    kept = lambda x: x if mask is None else x.bitwiseAND(F.lit(mask))
     return F.aggregate(values, zero,
-                       lambda acc, x: F.struct(*[(acc[n] + part(x, n)).bitwiseAND(F.lit(mask)).alias(n) for n in names]),
+                       lambda acc, x: F.struct(*[kept(acc[n] + part(x, n)).alias(n) for n in names]),
                        lambda acc: F.array(*[acc[n] for n in names]))
 
 
@@ -67,9 +83,9 @@ def removed(a: Column, b: Column) -> Column:
 
 def lanes(vector: Column) -> Column:
     """The 120 phrase lanes as signed numbers around zero."""
-    return F.flatten(F.transform(F.slice(vector, 6, 2 * LONGS), lambda c: F.array(*[
-        (2 * F.shiftright(c, LANE * i).bitwiseAND(F.lit(2 ** 14 - 1)) - vector[4] + 2 ** 13)
-        .bitwiseAND(F.lit(2 ** 14 - 1)) - 2 ** 13 for i in range(4)])))
+    return F.flatten(F.transform(F.slice(vector, 6, LONGS), lambda c: F.array(*[
+        (2 * F.shiftright(c, LANE * i).bitwiseAND(F.lit(2 ** 30 - 1)) - vector[4] + 2 ** 29)
+        .bitwiseAND(F.lit(2 ** 30 - 1)) - 2 ** 29 for i in range(2)])))
 
 
 def likeness(a: Column, b: Column, lanes_a: Column, lanes_b: Column) -> Column:
@@ -85,5 +101,5 @@ def likeness(a: Column, b: Column, lanes_a: Column, lanes_b: Column) -> Column:
 
 
 def as_text(vector: Column) -> Column:
-    """A fingerprint as 560 hexadecimal digits."""
+    """A fingerprint as 1,040 hexadecimal digits."""
     return F.array_join(F.transform(vector, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")

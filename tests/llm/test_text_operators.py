@@ -53,6 +53,15 @@ def test_fingerprints_ignore_order_and_follow_added_paragraphs(spark):
     assert r.a == r.b == r.sum and r.rest == r.c and r.a != r.e
 
 
+def test_likeness_holds_for_texts_that_repeat_a_line_very_often(spark):
+    line = "a line, of three phrases, again\n"
+    rows = spark.createDataFrame([(line * 40_000, line * 20_000, "other words, here\n" * 10_000), ("\n" * 10_000, "\n" * 5_000, "x" )], "a string, b string, c string")
+    vectors = rows.select(*[fingerprints.fingerprint(F.col(c)).alias(f"of_{c}") for c in rows.columns])
+    near = lambda x, y: fingerprints.likeness(F.col(x), F.col(y), fingerprints.lanes(F.col(x)), fingerprints.lanes(F.col(y)))
+    for r in vectors.select(near("of_a", "of_b"), near("of_a", "of_c")).collect():
+        assert r[0] > 0.99 and r[1] < 0.5
+
+
 def test_repeated_lines_match_plain_version(docs):
     held = {}
     for i, t in enumerate(ODD):
