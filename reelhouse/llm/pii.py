@@ -28,11 +28,11 @@ from reelhouse.llm.columns import written
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 #: Where numbers may be; :data:`NUMBERS` then tells their kind.
 DIGITS = re.compile(r"\d[\d ().-]{5,}\d")
-NUMBERS = re.compile(r"""
+NUMBERS = re.compile(r"""(?<!\w)(?:
     (?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))
-  | (?P<card>\d{4}(?:[ -]?\d{4}){3}|\d{13,19})
+  | (?P<card>\d{4}(?:[ -]?\d{4}){3}(?!\w)|\d{13,19})
   | (?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})
-  | (?P<ssn>\d{3}-\d{2}-\d{4})""", re.X)
+  | (?P<ssn>\d{3}-\d{2}-\d{4}))(?!\w)""", re.X)
 SECRET = re.compile(r"""(?:password|passwd|secret|token|api[_-]?key)["']?\s*[=:]\s*["']?([^\s"',;]{6,})|\bAKIA([0-9A-Z]{16})\b""", re.I)
 HINTS = ("assw", "ASSW", "ecret", "ECRET", "oken", "OKEN", "key", "KEY", "Key", "AKIA")
 MEN, WOMEN = ("Mr", "Herr", "Señor", "Monsieur", "Господин"), ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа")
@@ -46,10 +46,13 @@ def spans(text: str) -> list[tuple[int, int, str]]:
     """Where personal data and secrets stand, and their kinds; overlaps go to the first and longest."""
     found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
     for area in DIGITS.finditer(text):
-        for m in NUMBERS.finditer(text, max(0, area.start() - 2), area.end()):
-            around = text[m.start() - 1:m.start()] + text[m.end():m.end() + 1]
-            if not any(c.isalnum() or c == "_" for c in around):
-                found.append((m.start(), m.end(), m.lastgroup))
+        at, end = max(0, area.start() - 2), area.end() + 1  # with the character after it, which shows where a number ends
+        while m := NUMBERS.search(text, at, end):
+            if m.lastgroup == "card" and not _is_card(m[0]):  # a year or the like may stand before the card's groups
+                later = NUMBERS.match(text, m.start() + 5, end)
+                m = later if later and later.lastgroup == "card" and _is_card(later[0]) else m
+            found.append((m.start(), m.end(), m.lastgroup))
+            at = m.end()
     if any(h in text for h in HINTS):
         found += [(*m.span(m.lastindex), "secret") for m in SECRET.finditer(text)]
     if any(t in text for t in WOMEN + MEN):
@@ -117,6 +120,12 @@ def _luhn(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
+def _is_card(number: str) -> bool:
+    """Whether the last digit is the check digit of the others."""
+    digits = re.sub(r"\D", "", number)
+    return int(digits[-1]) == _luhn(digits[:-1])
+
+
 def _name(word: str, kind: str, key: bytes, more: int) -> str:
     """A name of ``more`` syllables beyond three, for one word of a name."""
     first, second, she, he = SYLLABLES["cyrillic" if word[0] in SETS[4] else "latin"]

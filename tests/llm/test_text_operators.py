@@ -199,6 +199,15 @@ def test_surrogates_keep_kind_form_and_identity(spark):
     assert got[3].text is None and got[4].text == "nothing here 1234"
 
 
+@pytest.mark.parametrize("before", ["", "2025 ", "12345 "])
+@pytest.mark.parametrize("card", ["4111111111111111", "4111 1111 1111 1111", "41111111111111111", "411111111111111111", "4111111111111111111"])
+def test_cards_of_any_length_are_found_after_other_numbers(before, card):
+    # Made-up card numbers.
+    text = f"paid {before}{card}, thanks"
+    assert pii.spans(text) == [(text.index(card), text.index(card) + len(card), "card")]
+    assert pii.spans(f"{card}a or x{card}") == []
+
+
 @pytest.mark.parametrize("size", [2, 3, 10, 1000])
 def test_permutation_moves_everything_once(size):
     moved = [pii.permuted(i, size, b"k") for i in range(size)]
