@@ -24,9 +24,11 @@ from reelhouse.llm.sampling import labelled_sample
 
 #: Letters that are walked side by side begin anew at the root after so many.
 PIECE = 512
-#: Letters told apart; rarer ones count as one.
+#: The most frequent letters have a symbol each. Rarer ones are written as several digits of base 16, so that
+#: scripts with thousands of letters are told apart too. Only letters that no known text has count as one.
 LETTERS = 60
 BLANK, OTHER, END = 0, 1, 2
+DIGIT = END + 1 + LETTERS
 
 
 def suffix_automaton(text: list[int], letters: int) -> np.ndarray:
@@ -60,6 +62,27 @@ def suffix_automaton(text: list[int], letters: int) -> np.ndarray:
     return table
 
 
+def width(letters: int) -> int:
+    """How many symbols an alphabet takes."""
+    return END + 1 + letters if letters <= LETTERS else DIGIT + 16
+
+
+def sizes_in_symbols(numbers: np.ndarray, letters: int) -> np.ndarray:
+    """How many symbols each letter takes, given its number in an alphabet of so many letters."""
+    digits = max(1, -(-max(0, letters - LETTERS - 1).bit_length() // 4))
+    return np.where(numbers >= DIGIT, digits, 1)
+
+
+def symbols(numbers: np.ndarray, letters: int) -> np.ndarray:
+    """Letters as symbols, given their numbers in an alphabet of so many letters."""
+    if letters <= LETTERS + 16:
+        return numbers
+    sizes = sizes_in_symbols(numbers, letters)
+    out = np.repeat(numbers, sizes)
+    place = np.arange(len(out)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.where(out >= DIGIT, DIGIT + ((out.astype(np.int32) - DIGIT) >> 4 * place & 15), out)
+
+
 @dataclass
 class LanguageModel:
     """Automata of all languages in one table.
@@ -78,13 +101,12 @@ class LanguageModel:
     def fit(cls, texts: dict[str, str]) -> LanguageModel:
         """From some labelled text of each language."""
         plain = {lang: normalised(t) for lang, t in texts.items()}
-        common = Counter(c for t in plain.values() for c in t if c != " ").most_common(LETTERS)
-        alphabet = "".join(c for c, _ in common)
+        alphabet = "".join(c for c, _ in Counter(c for t in plain.values() for c in t if c != " ").most_common())
         number = {" ": BLANK} | {c: i for i, c in enumerate(alphabet, END + 1)}
-        size, tables, roots = len(alphabet) + END + 1, [], []
-        start = 0
-        for t in plain.values():
-            own = suffix_automaton([number.get(c, OTHER) for c in t], size)
+        known = [symbols(np.array([number[c] for c in t], np.int32), len(alphabet)) for t in plain.values()]
+        tables, roots, start = [], [], 0
+        for t in known:
+            own = suffix_automaton(t.tolist(), width(len(alphabet)))
             again = np.maximum(own[0], 0)  # a letter that the language never has keeps to the root
             cells = np.where(own >= 0, (own + start) * 2, (again + start) * 2 + 1)
             cells[:, END] = start * 2
@@ -92,20 +114,22 @@ class LanguageModel:
             roots.append(start)
             start += len(own)
         return cls(list(texts), alphabet, np.concatenate(tables).reshape(-1), np.array(roots, np.int32),
-                   np.log2([max(2, len(t)) for t in plain.values()]))
+                   np.log2([max(2, len(t)) for t in known]))
 
     def numbers(self) -> np.ndarray:
         """The number of each code point's letter: blank for what is no letter."""
-        found = np.zeros(0x110000, np.uint8)
+        found = np.zeros(0x110000, np.uint8 if len(self.alphabet) + END < 256 else np.int32)
         for i in range(0x110000):
             if unicodedata.category(chr(i))[0] == "L":
                 found[i] = OTHER
         for i, c in enumerate(self.alphabet, END + 1):
-            found[ord(c)] = found[ord(c.upper()[0])] = i
+            found[ord(c)] = i
+            if found[ord(c.upper()[0])] == OTHER:
+                found[ord(c.upper()[0])] = i
         return found
 
     def phrases(self, letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Phrases that each text takes in each language; texts stand one after another in ``letters``."""
+        """Phrases that each text takes in each language; texts stand one after another as symbols."""
         pieces = -(-sizes // PIECE)
         text = np.repeat(np.arange(len(sizes)), pieces)
         first = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -113,12 +137,12 @@ class LanguageModel:
         length = np.minimum(PIECE, np.repeat(sizes, pieces) - first * PIECE)
         order = np.argsort(-length, kind="stable")
         starts, length, text = starts[order], length[order], text[order]
-        wide, width = len(self.languages), len(self.alphabet) + END + 1
+        wide, across = len(self.languages), width(len(self.alphabet))
         state = np.repeat(self.roots[:, None], len(text), axis=1)
         found = np.ones(state.shape, np.int32)
         for i in range(int(length[0]) if len(length) else 0):
             n = int(np.searchsorted(-length, -i, "left"))
-            cell = self.table[state[:, :n] * width + letters[starts[:n] + i]]
+            cell = self.table[state[:, :n] * across + letters[starts[:n] + i]]
             found[:, :n] += cell & 1
             state[:, :n] = cell >> 1
         return np.stack([np.bincount(text, found[k], len(sizes)) for k in range(wide)], axis=1)
@@ -166,6 +190,9 @@ def languages(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_i
                     text_of = np.repeat(np.arange(n), [len(t) + 1 for t in texts])
                     keep = (own != BLANK) | np.concatenate([[False], own[:-1] != BLANK])
                     own, text_of = own[keep], text_of[keep]
+                    if len(model.alphabet) > LETTERS + 16:
+                        text_of = np.repeat(text_of, sizes_in_symbols(own, len(model.alphabet)))
+                        own = symbols(own, len(model.alphabet))
                     sizes = np.bincount(text_of, minlength=n)
                     has = np.bincount(text_of, own != BLANK, n) > 0
                     bits = model.phrases(own, sizes) * model.bits

@@ -170,6 +170,18 @@ def test_languages_of_texts_not_learned_from(spark, docs):
     assert odd[0] == odd[3] == odd[6] == odd[9] == "und" and len(odd) == len(ODD)
 
 
+def test_languages_of_many_scripts_are_told_apart(spark):
+    # Made-up words; "zh" and "ja" use different letters of one script with thousands.
+    rng = random.Random(9)
+    scripts = {"en": range(97, 123), "ru": range(0x430, 0x450), "el": range(0x3B1, 0x3C2), "he": range(0x5D0, 0x5EB), "ar": range(0x628, 0x63B),
+               "zh": range(0x4E00, 0x5200), "ja": range(0x5200, 0x5600)}
+    words = {k: ["".join(map(chr, rng.choices(v, k=3))) for _ in range(500)] for k, v in scripts.items()}
+    known = spark.createDataFrame([(i, " ".join(rng.choices(words[k], k=60)), k) for i in range(30) for k in scripts], "doc_id long, text string, lang string")
+    new = [(i, " ".join(rng.choices(words[k], k=15)), k) for i, k in enumerate([*scripts] * 5)]
+    found = language.languages(spark.createDataFrame(new, known.schema), language.fit_languages(known))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: k for i, _, k in new}
+
+
 def test_toxic_words_are_found_in_texts_not_learned_from(spark, docs):
     # Made-up words: "grubl" and its forms mark a text as toxic.
     rng = random.Random(3)
