@@ -7,6 +7,10 @@ passages. Every window of every document is compared with all of them in that sp
 Where the cosine is high enough the words are compared in order: a longest
 common subsequence that covers most of the item is a copy; one that covers half
 is a paraphrase if the item's answer is there too.
+
+The words around an item shorter than a window can hide it from the cosine. A
+copy of it holds at least one of its few rarest words, though, so the item is
+also laid over the text wherever one of these stands.
 """
 
 from __future__ import annotations
@@ -138,6 +142,44 @@ class Search:
         for i in range(0, len(weight), 4096):
             self.most[i:i + 4096] = (self.terms[i:i + 4096] @ self.passages.T).max(axis=1, initial=0)
         self.most[0] = 0
+        self.short = [self.anchors(k) for k, item in enumerate(items) if len(item.words) < PASSAGE]
+        self.anchor = np.zeros(len(weight), bool)
+        for _, rare, _ in self.short:
+            self.anchor[rare] = True
+
+    def least(self, n: int) -> int:
+        """Words that a copy of ``n`` words has at least."""
+        return math.ceil(self.copied * n - 1e-9)
+
+    def anchors(self, k: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """Item, words and their places, so many of the rarest that no copy of the item can lack them all."""
+        words = np.array(self.items[k].words)
+        spared = len(words) - self.least(len(words))
+        places = np.argsort(-self.squares[words], kind="stable")[:spared + 1]
+        return k, words[places], places
+
+    def laid(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, float, float]]:
+        """Document, item, covered share and cosine where a window of a short item's own length is a copy of it."""
+        at = np.flatnonzero(self.anchor[ids])
+        at = at[np.argsort(ids[at], kind="stable")]
+        terms = ids[at]
+        passage = {k: p for p, (k, _) in enumerate(self.of)}
+        for k, rare, places in self.short:
+            words, n = self.items[k].words, len(self.items[k].words)
+            low, high = np.searchsorted(terms, rare), np.searchsorted(terms, rare, "right")
+            starts = np.unique(np.concatenate([at[a:b] - p for a, b, p in zip(low, high, places)]))
+            if not len(starts):
+                continue
+            cells = starts[:, None] + np.arange(n)
+            held = np.isin(ids[cells.clip(0, len(ids) - 1)], words).sum(axis=1)
+            for start in starts[held >= self.least(n)].tolist():
+                middle = start + n // 2
+                doc = int(np.searchsorted(ends, min(max(middle, 0), len(ids) - 1), "right"))
+                span = ids[max(int(ends[doc - 1]) if doc else 0, start):min(int(ends[doc]), start + n)]
+                share = common_subsequence(words, span.tolist()) / n
+                if share >= self.copied:
+                    size = max(1e-9, float(np.sqrt(self.squares[span].sum())))
+                    yield doc, k, share, float(self.terms[span].sum(axis=0) @ self.passages[passage[k]]) / size
 
     def windows(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Start, passage and cosine of windows near a passage; documents end at ``ends`` in ``ids``.
@@ -182,6 +224,8 @@ class Search:
                                         2 * common_subsequence(item.answer, span) < len(item.answer)):
                 continue
             best[doc, k] = max(best.get((doc, k), (0.0, 0.0)), (share, cosine))
+        for doc, k, share, cosine in self.laid(ids, ends) if self.short and len(ids) else ():
+            best[doc, k] = max(best.get((doc, k), (0.0, 0.0)), (share, cosine))
         return best
 
 

@@ -239,6 +239,19 @@ def test_copied_and_paraphrased_items_are_found(spark, docs):
     assert decontamination.leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_short_items_are_found_wherever_they_stand(spark):
+    # Made-up words, the frequent ones in most texts.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghiklmnoprstu", k=6)) for _ in range(2000)]
+    prose = lambda n: " ".join(rng.choices(words, [1 / (i + 5) for i in range(2000)], k=n))
+    items = [(i, prose(4 + i % 7)) for i in range(70)]
+    texts = [f"{prose(50 + i)} {t} {prose(60)}" for i, t in items] + [t for _, t in items] + [prose(150) for _ in range(100)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaks(rows, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert {(i + part, i) for i, _ in items for part in (0, 70)} <= found
+    assert len({d for d, _ in found if d >= 140}) <= 5
+
+
 def test_word_splits_match_the_library():
     """Made-up strings of apostrophes, digits and letters, split as the vocabulary's own pattern does."""
     encoder = token_files.WordEncoder(vocabulary("word_bpe_49k.json"))
