@@ -16,7 +16,6 @@ backslash after its first character, or one more if it has some there
 from __future__ import annotations
 
 import hashlib
-import json
 import re
 from collections.abc import Iterator
 
@@ -25,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.bpe import codec
 from reelhouse.llm.columns import text_parts, written
 
 #: Roles with a heading of their own; any other role is written out after OTHER.
@@ -40,7 +40,7 @@ SUMMARY = ("conv_id {id}, n_turns long, turns_sha256 string, learned_chars long,
 
 
 class Template:
-    """Writes and reads turns with one vocabulary, given as the text of a tokenizers JSON file.
+    """Writes and reads turns with one byte-level vocabulary, given as the text of its JSON file.
 
     The reserved ids follow the vocabulary's own, in the order of CONTROLS.
     Special tokens of the vocabulary are control strings too, so texts
@@ -48,16 +48,11 @@ class Template:
     """
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.first = 1 + max([*self.tokenizer.get_vocab(with_added_tokens=True).values()])
+        self.codec = codec(vocabulary)
+        self.first = len(self.codec.tokens)
         self.reserved = {c: self.first + i for i, c in enumerate(CONTROLS)}
-        special = [t["content"] for t in json.loads(vocabulary).get("added_tokens", [])]
         marked = lambda slashes: re.compile("|".join(f"(?<={re.escape(c[0])}){slashes}(?={re.escape(c[1:])})"
-                                                     for c in [*CONTROLS, *special] if len(c) > 1))
+                                                     for c in [*CONTROLS, *self.codec.special] if len(c) > 1))
         self.plain, self.escaped = marked(r"\\*"), marked(r"\\+")
 
     def escape(self, text: str) -> str:
@@ -69,7 +64,7 @@ class Template:
     def write(self, turns: list[tuple[str, str]]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids and mask of each turn (role, text); the mask marks the assistant's words, without what is around them."""
         names = [self.escape(role) for role, _ in turns if role not in ROLES]
-        encoded = [e.ids for e in self.tokenizer.encode_batch(names + [self.escape(t) for _, t in turns], add_special_tokens=False)]
+        encoded = [np.fromstring(ids, np.int32, sep=",") for ids in self.codec.encode_all(names + [self.escape(t) for _, t in turns])]
         names, texts = iter(encoded[:len(names)]), encoded[len(names):]
         out = []
         for (role, _), text in zip(turns, texts):
@@ -87,21 +82,20 @@ class Template:
 
     def read(self, ids: np.ndarray, learned: np.ndarray) -> Iterator[tuple[str, str, str | None, int]]:
         """Turns of a formatted row: role, text, the learned part of it or None, and the characters of the turn as text."""
-        ends = np.flatnonzero(ids == self.reserved[TURN_END])
-        rows, pieces = [], []
-        for start, end in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist()):
-            heading, body = CONTROLS[ids[start] - self.first], start + 1
-            if heading == OTHER:
+        text_of = lambda some: self.codec.decode(some.tolist())
+        start = 0
+        for end in np.flatnonzero(ids == self.reserved[TURN_END]).tolist():
+            heading, name, body = CONTROLS[ids[start] - self.first], "", start + 1
+            role = next((r for r, h in ROLES.items() if h == heading), None)
+            chars = len(heading) + len(TURN_END)
+            if role is None:
                 body += int(np.argmax(ids[start:end] == self.reserved[NAME_END]))
-            inside = learned[start:end + 1]
-            rows.append((heading, bool(inside.any())))
-            pieces += [ids[start + 1:max(start + 1, body - 1)], ids[body:end], ids[start:end + 1][inside]]
-        texts = self.tokenizer.decode_batch([p.tolist() for p in pieces], skip_special_tokens=False)
-        for i, (heading, is_learned) in enumerate(rows):
-            name, text, said = texts[3 * i:3 * i + 3]
-            role = self.unescape(name) if heading == OTHER else next(r for r, h in ROLES.items() if h == heading)
-            chars = len(heading) + len(name) + (len(NAME_END) if heading == OTHER else 0) + len(text) + len(TURN_END)
-            yield role, self.unescape(text), self.unescape(said) if is_learned else None, chars
+                name = text_of(ids[start + 1:body - 1])
+                role, chars = self.unescape(name), chars + len(name) + len(NAME_END)
+            text, inside = text_of(ids[body:end]), learned[start:end]
+            said = self.unescape(text_of(ids[start:end][inside])) if inside.any() else None
+            yield role, self.unescape(text), said, chars + len(text)
+            start = end + 1
 
 
 _templates: dict[int, Template] = {}
@@ -157,6 +151,7 @@ def format_conversations(turns: DataFrame, vocabulary: str, part: int = PART) ->
                     done = []
         if held:
             yield row(now, number, True, held)
+        own.codec.cache.clear()
 
     rows = turns.select("conv_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), "turn")
     rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_first(), "role", "text")

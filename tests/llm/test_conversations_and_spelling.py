@@ -48,8 +48,8 @@ def test_turns_survive_formatting_in_parts(spark, vocabulary, part):
 
 def test_texts_never_encode_to_control_ids(vocabulary):
     own = chat.template(vocabulary)
-    special = own.tokenizer.token_to_id("<|endoftext|>")
-    for text in [c for c in [*chat.CONTROLS, "<|endoftext|>"]]:
+    special = own.codec.special["<|endoftext|>"]
+    for text in [*chat.CONTROLS, "<|endoftext|>"]:
         ids, learned = own.write([("user", text * 2 + "\\" + text)])[0]
         assert (ids >= own.first).sum() == 2 and special not in ids and not learned.any()
 
