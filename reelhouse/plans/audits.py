@@ -16,6 +16,7 @@ from reelhouse.functions.columns import email_key, title_key
 from reelhouse.operators.quality import (
     column_profile, first_failing, key_match_counts, schema_check_rows, union_all,
 )
+from reelhouse.operators.scans import running
 from reelhouse.plans import star
 from reelhouse.session import work_folder
 from reelhouse.sources.tables import (
@@ -197,8 +198,56 @@ def payment_customer_mismatch(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("customer_id").alias("payers"))
 
 
+# Return time of a copy that never came back, later than any real one.
+NEVER = "TIMESTAMP_NTZ'9999-12-31 23:59:59.999999'"
+
+
+def overlapping_rentals(rentals: DataFrame) -> DataFrame:
+    """Rentals of a copy that was still out: how many earlier ones, and since when the first of them.
+
+    Returns ``rental_id, inventory_id, rental_date, still_out, out_since``. A copy's earlier rentals are those
+    with a smaller (rental_date, rental_id); one is still out without a return, or with one after the
+    rental in question. Rentals without a copy or a date are ignored.
+
+    No two rentals of a copy are paired. Each rental becomes events on the
+    copy's time line: its start counts one more copy out, its return one less.
+    The first rental still out is, at any time, one that comes back later than
+    all before it. It takes over when the last of those is back, or at
+    its own start if that is later, so it is known from the latest return so far.
+    """
+    back = F.coalesce("return_date", F.expr(NEVER))
+    rented = rentals.where("rental_date is not null").select(
+        "inventory_id", "rental_id", "rental_date", F.when(back > F.col("rental_date"), back).alias("back"))
+    known = running(rented, "inventory_id", ["rental_date", "rental_id"], {"all_back": ("max", "back")})
+
+    takes_over = F.col("back") > F.coalesce("all_back", F.col("rental_date"))
+    waits = F.col("all_back") >= F.col("rental_date")
+    start = F.struct(F.col("rental_date").alias("at"), F.lit(1).alias("is_start"), F.when(F.col("back").isNotNull(), 1).otherwise(0).alias("out"),
+                     F.when(takes_over & ~F.coalesce(waits, F.lit(False)), F.col("rental_date")).alias("since"))
+    end = F.struct(F.col("back").alias("at"), F.lit(0).alias("is_start"), F.lit(-1).alias("out"), F.lit(None).cast("timestamp_ntz").alias("since"))
+    turn = F.struct(F.col("all_back").alias("at"), F.lit(0).alias("is_start"), F.lit(0).alias("out"), F.col("rental_date").alias("since"))
+    events = F.filter(F.array(start, F.when(F.col("back") < F.expr(NEVER), end), F.when(takes_over & waits, turn)), lambda e: e.isNotNull())
+    line = running(known.select("inventory_id", "rental_id", F.inline(events)), "inventory_id", ["at", "is_start", "rental_id"],
+                   {"still_out": ("sum", "out"), "out_since": ("last", "since")})
+    return line.where("is_start = 1 and still_out > 0").select(
+        "rental_id", "inventory_id", F.col("at").alias("rental_date"), F.col("still_out").cast("long").alias("still_out"), "out_since")
+
+
+def copies_rented_while_out(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals of copies that an earlier customer had not returned: missed returns or wrongly entered copies."""
+    return overlapping_rentals(read_source(spark, root, "rentals"))
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
+COPIES_RENTED_WHILE_OUT_SQL = """
+SELECT r.rental_id, r.inventory_id, r.rental_date, count(*) AS still_out, min(e.rental_date) AS out_since
+FROM rentals r JOIN rentals e ON e.inventory_id = r.inventory_id
+ AND (e.rental_date < r.rental_date OR e.rental_date = r.rental_date AND e.rental_id < r.rental_id)
+ AND (e.return_date IS NULL OR e.return_date > r.rental_date)
+GROUP BY r.rental_id, r.inventory_id, r.rental_date
+"""
+
 UNMATCHED_KEY_AUDIT_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS child_table, '{col}' AS child_column, '{p}' AS parent_table, count(*) AS rows, "
     f"count(*) FILTER (WHERE {col} IS NULL) AS null_keys, "

@@ -31,3 +31,9 @@ SEARCH_WORDS = ("Shark", "story")
 
 # Days of lookback for late rows in incremental loads.
 LOOKBACK_DAYS = 1
+
+# Online rentals before this moment are learned from; the month after it tests recommendations.
+ONLINE_SPLIT = dt.datetime(2025, 12, 1)
+
+# Moment at which online customers are scored for leaving; the 90 days after it test the scores.
+CHURN_CUTOFF = dt.datetime(2025, 10, 1)

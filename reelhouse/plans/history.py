@@ -149,8 +149,61 @@ def deduplicate_lake_table(spark: SparkSession, path: str) -> tuple[int, int]:
     return before, after
 
 
+def source_drift(source: DataFrame, history: DataFrame, key: str = "customer_id", updated: str = "last_update") -> DataFrame:
+    """Rows in which a source table differs from its current state in the lake.
+
+    The current state of a key is its lake rows with the greatest ``updated`` and, of these, the latest
+    run date; there may be several. One row per key that differs: ``key, status, changed_columns,
+    next_load``. status is ``missing`` (not in the lake), ``deleted`` (only there) or ``changed``; a column
+    is changed if no current lake row holds the source's value, where NULL equals NULL. next_load tells
+    whether the next load by date will fetch the source row.
+
+    Each comparison is one flag per column, combined before the shuffle, so
+    repeated lake rows cost nothing. NULL keys are left out.
+    """
+    columns = source.columns
+    version = F.struct(updated, *lake.RUN_DATE_COLUMNS)
+    rows = history.where(F.col(key).isNotNull()).withColumn("_version", version)
+    newest = rows.groupBy(key).agg(F.max("_version").alias("_newest"))
+    current = rows.join(newest, key).where(F.col("_version").eqNullSafe(F.col("_newest")))
+    ours = source.where(F.col(key).isNotNull()).select(F.col(key), F.struct(*columns).alias("_ours"))
+    both = ours.join(current.select(key, F.struct(*columns).alias("_lake")), key, "full")
+    same = {c: F.bool_or(F.col("_ours")[c].eqNullSafe(F.col("_lake")[c])) for c in columns}
+    found = both.groupBy(key).agg(
+        F.bool_or(F.col("_ours").isNotNull()).alias("_source"), F.bool_or(F.col("_lake").isNotNull()).alias("_known"),
+        F.max(F.to_date(F.col("_ours")[updated])).alias("_day"),
+        F.filter(F.array(*[F.when(~is_same, F.lit(c)) for c, is_same in same.items()]), lambda c: c.isNotNull()).alias("_changed"))
+    mark = history.agg(F.max(F.to_date(updated)), F.count(F.lit(1))).first()
+    fetched = F.lit(True) if not mark[1] else F.coalesce(F.col("_day") > F.lit(mark[0]).cast("date"), F.lit(mark[0] is None))
+    status = F.when(~F.col("_known"), "missing").when(~F.col("_source"), "deleted").when(F.size("_changed") > 0, "changed")
+    changed = F.when(F.col("_known") & F.col("_source"), F.col("_changed")).otherwise(F.array().cast("array<string>"))
+    return found.select(key, status.alias("status"), changed.alias("changed_columns"),
+                        (F.col("_source") & fetched).alias("next_load")).where("status is not null")
+
+
+def lake_source_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose source row differs from the lake: changes that loads missed, and deletions they can't see."""
+    return source_drift(read_source(spark, root, "customers"), _history(spark, root))
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------
 
+_SAME = {c: f"bool_or(s.{c} IS NOT DISTINCT FROM l.{c})" for c in CUSTOMER_COLUMNS}
+
+LAKE_SOURCE_DRIFT_SQL = f"""
+WITH r AS (SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY last_update DESC NULLS LAST,
+                                  exec_year DESC, exec_month DESC, exec_day DESC) AS place FROM customer_history),
+mark AS (SELECT max(CAST(last_update AS DATE)) AS day FROM customer_history),
+d AS (
+  SELECT coalesce(s.customer_id, l.customer_id) AS customer_id, bool_or(s.customer_id IS NOT NULL) AS ours,
+         bool_or(l.customer_id IS NOT NULL) AS known, max(CAST(s.last_update AS DATE)) AS day,
+         list_filter([{", ".join(f"CASE WHEN NOT {same} THEN '{c}' END" for c, same in _SAME.items())}], lambda c: c IS NOT NULL) AS changed
+  FROM customers s FULL JOIN (SELECT * FROM r WHERE place = 1) l ON s.customer_id = l.customer_id GROUP BY 1)
+SELECT customer_id, CASE WHEN NOT known THEN 'missing' WHEN NOT ours THEN 'deleted' ELSE 'changed' END AS status,
+       CASE WHEN known AND ours THEN changed ELSE [] END AS changed_columns, ours AND coalesce(d.day > mark.day, false) AS next_load
+FROM d, mark WHERE NOT known OR NOT ours OR len(changed) > 0
+"""
+
 LAKE_HIGH_WATER_MARKS_SQL = """
 SELECT max(CAST(last_update AS DATE)) AS mark_date, max(customer_id) AS mark_id, count(*) AS rows
 FROM customer_history

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Declared schemas of the eleven source tables and the customer lake table.
+# Declared schemas of the eleven source tables, the online rentals and the customer lake table.
 SOURCE_DDL: dict[str, str] = {
     "countries": "country_id BIGINT, country STRING, last_update TIMESTAMP_NTZ",
     "languages": "language_id BIGINT, name STRING, last_update TIMESTAMP_NTZ",
@@ -47,6 +47,7 @@ SOURCE_DDL: dict[str, str] = {
         "payment_id BIGINT, customer_id BIGINT, staff_id BIGINT, rental_id BIGINT, "
         "amount DECIMAL(5,2), payment_date TIMESTAMP_NTZ"
     ),
+    "online_rentals": "online_rental_id BIGINT, customer_id BIGINT, film_id BIGINT, rented_at TIMESTAMP_NTZ",
 }
 SOURCE_DDL["customer_history"] = (
     SOURCE_DDL["customers"] + ", exec_year INT, exec_month INT, exec_day INT"

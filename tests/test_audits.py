@@ -9,7 +9,7 @@ from tests.oracle import assert_same, duck
 
 NAMES = ["unmatched_key_audit", "deduplicate_payments", "quarantine_payments", "quarantine_rentals",
          "source_table_profile", "duplicate_customer_emails", "film_title_duplicates",
-         "store_manager_consistency", "payment_customer_mismatch"]
+         "store_manager_consistency", "payment_customer_mismatch", "copies_rented_while_out"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
