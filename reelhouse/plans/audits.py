@@ -8,9 +8,11 @@ These jobs count, tag and set such rows aside instead of losing them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelhouse.functions.columns import email_key, title_key
 from reelhouse.operators.quality import (
@@ -140,12 +142,16 @@ class SchemaMismatch(ValueError):
     """A source table does not have its declared columns and types."""
 
 
-def require_declared_schemas(spark: SparkSession, root: str, names=PROFILED_TABLES) -> None:
-    """Stop before any write when a source table differs from its declaration."""
-    bad = [r for r in source_schema_check(spark, root, names).collect() if not r["ok"]]
+def require_schemas(found: Mapping[str, StructType]) -> None:
+    """Stop a job before any write when a table's columns or types differ from their declaration."""
+    bad = [r for name, schema in found.items() for r in schema_check_rows(name, declared_schema(name), schema) if not r[4]]
     if bad:
-        raise SchemaMismatch("; ".join(f"{r['table_name']}.{r['column_name']}: expected "
-                                       f"{r['expected_type']}, found {r['found_type']}" for r in bad))
+        raise SchemaMismatch("; ".join(f"{table}.{column}: expected {want}, found {got}" for table, column, want, got, _ in bad))
+
+
+def require_declared_schemas(spark: SparkSession, root: str, names=PROFILED_TABLES) -> None:
+    """Stop before any write when a source table in a folder differs from its declaration."""
+    require_schemas({name: read_source_as_stored(spark, root, name).schema for name in names})
 
 
 def source_table_profile(spark: SparkSession, root: str) -> DataFrame:

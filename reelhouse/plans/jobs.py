@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import falls_on
 from reelhouse.plans import defaults, star, warehouse
-from reelhouse.plans.audits import require_declared_schemas
+from reelhouse.plans.audits import require_declared_schemas, require_schemas
 from reelhouse.plans.ingest import DAILY_LOADS, FULL, Load, ingest, ingest_all, ingest_changes, lake_tables
 from reelhouse.session import work_folder
 from reelhouse.sources import delimited
@@ -29,6 +29,20 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables.from_folder(spark, root)
 
 
+LOCATED = ("addresses", "cities", "countries")
+# Source tables that each published model is made from.
+MODEL_SOURCES: dict[str, tuple[str, ...]] = {
+    "dim_customer": ("customers", *LOCATED), "dim_staff": ("staff", *LOCATED), "dim_store": ("stores", "staff", *LOCATED),
+    "dim_movie": ("films", "languages"), "sales": ("rentals", "inventory", "payments"),
+}
+
+
+def _checked(spark: SparkSession, root: str, names=SOURCE_TABLES) -> Tables:
+    """The source tables for a job that writes; stops it if one of ``names`` differs from its declaration."""
+    require_declared_schemas(spark, root, names)
+    return _tables(spark, root)
+
+
 def new_warehouse(spark: SparkSession, location: str | None = None) -> tuple[str, str]:
     """Name and location of a fresh warehouse database."""
     location = location or work_folder(spark, "warehouse")
@@ -43,8 +57,7 @@ def location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish_dimension(spark, root, name, model, run_date, database, location):
-    tables = _tables(spark, root)
-    df = model(tables, run_date)
+    df = model(_checked(spark, root, MODEL_SOURCES[name]), run_date)
     if database is None:
         database, location = new_warehouse(spark, location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`" + (f" LOCATION '{location}'" if location else ""))
@@ -112,7 +125,7 @@ def sales_fact_range(spark: SparkSession, root: str, first: dt.date = defaults.P
     The fact is computed once for the whole range and published with
     dynamic partition overwrite; range days left without rows are dropped.
     """
-    df = star.sales_fact(_tables(spark, root), first, last)
+    df = star.sales_fact(_checked(spark, root, MODEL_SOURCES["sales"]), first, last)
     if database is None:
         database, location = new_warehouse(spark, location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`" + (f" LOCATION '{location}'" if location else ""))
@@ -143,9 +156,10 @@ def fact_restatement(spark: SparkSession, root: str, arrival_day: dt.date = defa
     fact of those days, with every payment known now, replaces exactly their
     partitions of the sales table.
     """
-    tables = _tables(spark, root)
+    tables = _checked(spark, root, MODEL_SOURCES["sales"])
     days = sorted(r["day"] for r in restated_days(tables, arrival_day).collect())
-    rentals = tables["rentals"].where(F.to_date("rental_date").isin(days)) if days else \
+    # The first and last day reach the scan as a range; the list of days does not.
+    rentals = tables["rentals"].where(falls_on("rental_date", days[0], days[-1]) & F.to_date("rental_date").isin(days)) if days else \
         tables["rentals"].where(F.lit(False))
     df = star.sales_for_rentals(tables, rentals)
     if database is None:
@@ -203,6 +217,7 @@ def build_warehouse_day(spark: SparkSession, root: str, run_date: dt.date = defa
     date; otherwise the sources are first loaded into a new lake.
     """
     if lake_root is None:
+        require_declared_schemas(spark, root, SOURCE_TABLES)
         lake_root = work_folder(spark, "lake")
         ingest_all(spark, root, lake_root, run_date)
     tables = lake_tables(spark, lake_root, as_of=run_date)
@@ -215,9 +230,20 @@ def build_warehouse_range(spark: SparkSession, root: str, first: dt.date = defau
                           last: dt.date = defaults.BACKFILL_LAST, database: str | None = None,
                           location: str | None = None) -> DataFrame:
     """Backfill the warehouse for every run date in ``[first, last]`` in one job."""
+    tables = _checked(spark, root)
     if database is None:
         database, location = new_warehouse(spark, location)
-    return warehouse.build_warehouse_range(spark, _tables(spark, root), database, first, last, location)
+    return warehouse.build_warehouse_range(spark, tables, database, first, last, location)
+
+
+def build_warehouse_original_layout(spark: SparkSession, root: str, run_date: dt.date = defaults.RUN_DATE,
+                                    database: str | None = None, location: str | None = None) -> DataFrame:
+    """Publish one day in the layout that consumers of the former warehouse read; what its columns hold, read back."""
+    tables = _checked(spark, root)
+    if database is None:
+        database, location = new_warehouse(spark, location)
+    warehouse.build_original_day(spark, tables, database, run_date, location)
+    return warehouse.column_contents(spark, database, warehouse.ORIGINAL_TABLES)
 
 
 # -- the lake ----------------------------------------------------------------
@@ -252,8 +278,11 @@ def load_and_build_day(spark: SparkSession, sources: Mapping[str, DataFrame], la
 
     ``sources`` are the source tables from files or a database. Returns
     ``run_date, layer, table_name, rows_written`` for every lake and warehouse
-    table. Running the newest day again changes nothing.
+    table. Running the newest day again changes nothing. A source whose
+    columns or types differ from their declaration stops the job before it writes.
     """
+    stored = sources.stored_schema if isinstance(sources, Tables) else lambda name: sources[name].schema
+    require_schemas({name: stored(name) for name in loads})
     loaded = ingest_changes(spark, sources, lake_root, run_date, loads)
     built = warehouse.build_warehouse_day(spark, lake_tables(spark, lake_root, as_of=run_date), database, run_date, location)
     rows = [loaded.withColumn("layer", F.lit("lake")), built.withColumn("layer", F.lit("warehouse"))]
@@ -389,3 +418,32 @@ SELECT d AS date, CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS
        CAST(day(d) AS INTEGER) AS day_of_month, CAST(dayofyear(d) AS INTEGER) AS day_of_year
 FROM (SELECT CAST(unnest(generate_series(DATE '1750-01-01', {_D}, INTERVAL 1 DAY)) AS DATE) AS d)
 """
+
+# Columns and types of the former warehouse's tables.
+ORIGINAL_COLUMNS = {
+    "dim_movie": {"movie_id": "bigint", "title": "string", "description": "string", "language": "string", "release_year": "int",
+                  "rental_duration": "int", "rental_rate": "float", "length": "int", "replacement_cost": "float", "rating": "float",
+                  "special_features": "string", "fulltext": "string", "last_update": "date"},
+    "dim_customer": {"customer_id": "bigint", "first_name": "string", "last_name": "string", "email": "string", "active": "boolean",
+                     "address": "string", "address2": "string", "district": "string", "city": "string", "country": "string",
+                     "last_update": "timestamp_ntz"},
+    "dim_date": {"date": "date", "date_id": "int", "year": "int", "month": "int", "day": "int", "quarter": "int", "day_of_week": "int",
+                 "day_of_month": "int", "day_of_year": "int"},
+    "dim_staff": {"staff_id": "bigint", "first_name": "string", "last_name": "string", "email": "string", "active": "boolean",
+                  "address": "string", "address2": "string", "district": "string", "city": "string", "country": "string",
+                  "last_update": "timestamp_ntz"},
+    "dim_store": {"store_id": "bigint", "manager_first_name": "string", "manager_last_name": "string", "address": "string",
+                  "address2": "string", "district": "string", "city": "string", "country": "string", "last_update": "timestamp_ntz"},
+    "sales": {"sale_id": "bigint", "movie_id": "bigint", "customer_id": "bigint", "store_id": "bigint", "staff_id": "bigint",
+              "rental_date_id": "int", "return_date_id": "int", "payment_date_id": "int", "amount": "int",
+              "rental_year": "int", "rental_month": "int", "rental_day": "int"},
+}
+
+_ORIGINAL_MODELS = {"dim_movie": DIM_MOVIE_COMPAT_SQL, "dim_customer": DIM_CUSTOMER_SQL, "dim_staff": DIM_STAFF_SQL, "dim_store": DIM_STORE_SQL,
+                    "dim_date": f"SELECT * REPLACE (year AS month, year AS day) FROM ({DIM_DATE_SQL})", "sales": SALES_FACT_COMPAT_SQL}
+
+BUILD_WAREHOUSE_ORIGINAL_LAYOUT_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS column_type, "
+    f"{column in warehouse.ORIGINAL_TABLES[table]} AS is_partition, count({column}) AS filled, count(DISTINCT {column}) AS distinct_values "
+    f"FROM ({_ORIGINAL_MODELS[table]})"
+    for table, columns in ORIGINAL_COLUMNS.items() for column, kind in columns.items())

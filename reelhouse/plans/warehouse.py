@@ -13,10 +13,13 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.quality import column_profile, union_all
 from reelhouse.plans import star
 
 # Warehouse tables, in the order a daily build writes them, with the
@@ -30,6 +33,11 @@ WAREHOUSE_TABLES: dict[str, tuple[str, ...]] = {
     "sales": ("rental_year", "rental_month", "rental_day"),
 }
 
+# The same tables as the former warehouse partitioned them: dimensions by the
+# time of the change, to the microsecond.
+ORIGINAL_TABLES: dict[str, tuple[str, ...]] = WAREHOUSE_TABLES | dict.fromkeys(
+    ("dim_movie", "dim_customer", "dim_staff", "dim_store"), ("last_update",))
+
 REPORT_SCHEMA = "table_name string, rows_written bigint"
 
 
@@ -65,12 +73,12 @@ def create_table(spark: SparkSession, table: str, schema, partition_by: Sequence
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING {using}{parts}")
 
 
-def create_warehouse(spark: SparkSession, database: str, location: str | None,
-                     schemas: Mapping[str, object], using: str = "parquet") -> None:
+def create_warehouse(spark: SparkSession, database: str, location: str | None, schemas: Mapping[str, object],
+                     using: str = "parquet", layout: Mapping[str, Sequence[str]] = WAREHOUSE_TABLES) -> None:
     """Create the warehouse database and its tables if absent."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
-    for name, partition_by in WAREHOUSE_TABLES.items():
+    for name, partition_by in layout.items():
         create_table(spark, f"{database}.{name}", schemas[name], partition_by, using)
 
 
@@ -123,7 +131,7 @@ def table_partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     """Partition values of a catalog table, as strings (metadata only)."""
     out = []
     for row in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect():
-        out.append(dict(seg.split("=", 1) for seg in row[0].split("/")))
+        out.append({k: unquote(v) for k, v in (seg.split("=", 1) for seg in row[0].split("/"))})
     return out
 
 
@@ -159,15 +167,15 @@ def publish_range(spark: SparkSession, df: DataFrame, table: str,
 
 def day_models(spark: SparkSession, tables, first: dt.date, last: dt.date | None = None,
                compat: bool = False) -> dict[str, DataFrame]:
-    """The six warehouse models for a day range, keyed by table name."""
+    """The six warehouse models for a day range, keyed by table name; ``compat`` gives the former warehouse's columns and values."""
     last = first if last is None else last
     return {
-        "dim_movie": star.dim_movie(tables, first, last),
-        "dim_customer": star.dim_customer(tables, first, last),
+        "dim_movie": star.dim_movie(tables, first, last, compat),
+        "dim_customer": star.dim_customer(tables, first, last, compat),
         "dim_date": star.calendar(spark, last, compat=compat),
-        "dim_staff": star.dim_staff(tables, first, last),
-        "dim_store": star.dim_store(tables, first, last),
-        "sales": star.sales_fact(tables, first, last),
+        "dim_staff": star.dim_staff(tables, first, last, compat),
+        "dim_store": star.dim_store(tables, first, last, compat),
+        "sales": star.sales_fact(tables, first, last, compat),
     }
 
 
@@ -207,15 +215,15 @@ def build_warehouse_day(spark: SparkSession, tables, database: str, run_date: dt
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def _range_filter(table: str, first: dt.date, last: dt.date):
+def _range_filter(table: str, first: dt.date, last: dt.date, layout: Mapping[str, Sequence[str]] = WAREHOUSE_TABLES):
     def in_range(spec: Mapping[str, str]) -> bool:
         if table == "sales":
             day = dt.date(int(spec["rental_year"]), int(spec["rental_month"]), int(spec["rental_day"]))
         else:
-            value = spec[WAREHOUSE_TABLES[table][0]]
+            value = spec[layout[table][0]]
             if value in ("__HIVE_DEFAULT_PARTITION__", "null"):
                 return False
-            day = dt.date.fromisoformat(value)
+            day = dt.date.fromisoformat(value[:10])
         return first <= day <= last
     return in_range
 
@@ -245,6 +253,35 @@ def build_warehouse_range(spark: SparkSession, tables, database: str, first: dt.
     return range_report(spark, database, first, last)
 
 
+def build_original_day(spark: SparkSession, tables, database: str, run_date: dt.date, location: str | None = None) -> None:
+    """Publish one day's six tables as the former warehouse held them, so that its consumers keep working.
+
+    Its dimensions have a partition for every moment at which a row changed. A
+    rerun replaces those of the run date and drops the ones that no row has
+    any more, so nothing is doubled and other days stay.
+    """
+    _require_day(run_date)
+    models = day_models(spark, tables, run_date, compat=True)
+    create_warehouse(spark, database, location, {k: v.schema for k, v in models.items()}, layout=ORIGINAL_TABLES)
+    for name, partition_by in ORIGINAL_TABLES.items():
+        if partition_by:
+            publish_range(spark, models[name], f"{database}.{name}", partition_by, _range_filter(name, run_date, run_date, ORIGINAL_TABLES))
+        else:
+            publish_whole(spark, models[name], f"{database}.{name}")
+
+
+def column_contents(spark: SparkSession, database: str, layout: Mapping[str, Sequence[str]] = WAREHOUSE_TABLES) -> DataFrame:
+    """Type, values and distinct values of every column of the published tables, and whether it is a partition's."""
+    parts = []
+    for name, partition_by in layout.items():
+        table = spark.table(f"{database}.{name}")
+        types = F.create_map(*chain.from_iterable((F.lit(f.name), F.lit(f.dataType.simpleString())) for f in table.schema.fields))
+        parts.append(column_profile(table, name).select(
+            "table_name", "column_name", types[F.col("column_name")].alias("column_type"), F.col("column_name").isin(*partition_by).alias("is_partition"),
+            (F.col("rows") - F.col("nulls")).alias("filled"), "distinct_values"))
+    return union_all(parts)
+
+
 def range_report(spark: SparkSession, database: str, first: dt.date, last: dt.date) -> DataFrame:
     """Rows per warehouse table and partition date within ``[first, last]``."""
     parts = []

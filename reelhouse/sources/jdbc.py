@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.sources.tables import Tables
+from reelhouse.sources.tables import PRIMARY_KEYS, Tables
 
 DEFAULT_FETCH_SIZE = 1000
 
@@ -55,7 +55,10 @@ def read_jdbc(spark: SparkSession, url: str, table: str, options: Mapping[str, s
     return reader.load()
 
 
-def database_tables(spark: SparkSession, url: str, names: Iterable[str],
-                    options: Mapping[str, str] | None = None) -> Tables:
-    """The named tables of a database, opened when first used; filters on them run in the database."""
-    return Tables(lambda name: read_jdbc(spark, url, name, options), names)
+def database_tables(spark: SparkSession, url: str, names: Iterable[str], options: Mapping[str, str] | None = None,
+                    slices: int = 1, split_columns: Mapping[str, str] = PRIMARY_KEYS) -> Tables:
+    """The named tables of a database, opened when first used; filters on them run in the database.
+
+    With several ``slices``, each table is read in parallel ranges of its column in ``split_columns``; one without is read over one connection.
+    """
+    return Tables(lambda name: read_jdbc(spark, url, name, options, split_columns.get(name), slices), names)
