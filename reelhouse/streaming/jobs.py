@@ -3,9 +3,10 @@
 Sources are file streams with the declared schemas (never inferred). Every
 job keeps its progress and state in a checkpoint folder, so a stopped job
 restarted on the same checkpoint resumes where it stopped: file sinks commit
-each micro-batch exactly once, and jobs whose result is a running table
-rewrite that table whole from checkpointed state on every trigger, which is
-idempotent when a batch is replayed.
+each micro-batch exactly once, and jobs whose result is a running table merge
+what changed into the buckets of that table that it belongs to, where a
+replayed batch changes nothing. Sessions and overdue alerts, in which one row can undo
+others, are rewritten whole from checkpointed state on every trigger.
 
 Each job function takes the session and the folder the files land in, runs
 until it has consumed everything available (``availableNow``), and returns
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.columns import minutes_between
 from reelhouse.session import work_folder
 from reelhouse.sources.lake import RUN_DATE_COLUMNS
+from reelhouse.sources.running import merge_rows, read_running
 from reelhouse.sources.tables import declared_schema, read_source
 
 SESSION_GAP = "30 minutes"
@@ -60,6 +62,19 @@ def _overwrite_each_trigger(path: str):
     return write
 
 
+def _merged(changes: DataFrame, out: str, checkpoint: str, key: list[str], order: tuple[str, ...] = (), mode: str = "update") -> DataFrame:
+    """Merge a stream of changed rows into the running table at ``out``; return the table after all input."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            merge_rows(batch, out, key, order, batch=f"{checkpoint}#{batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_available(changes.writeStream.outputMode(mode).foreachBatch(write), checkpoint)
+    return read_running(changes.sparkSession, out, changes.schema)
+
+
 def _folders(spark, name, out, checkpoint):
     base = work_folder(spark, name)
     return out or f"{base}/out", checkpoint or f"{base}/checkpoint"
@@ -129,8 +144,7 @@ def stream_hourly_store_revenue(spark: SparkSession, root: str, out: str | None
     """Hourly revenue per store over the payment stream; late payments still count."""
     out, checkpoint = _folders(spark, "stream_hourly_revenue", out, checkpoint)
     result = hourly_store_revenue(file_stream(spark, root, "payments"), _rental_stores(spark, root))
-    run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite_each_trigger(out)), checkpoint)
-    return spark.read.parquet(out)
+    return _merged(result, out, checkpoint, ["window_start", "store_id"])
 
 
 # -- customers ------------------------------------------------------------------
@@ -139,26 +153,16 @@ CUSTOMER_COLUMNS = ("customer_id", "store_id", "first_name", "last_name", "email
                     "active", "create_date", "last_update")
 
 
-def current_customers(history: DataFrame) -> DataFrame:
-    """Current version per customer as a streaming aggregate over arriving versions.
+def stream_customer_upsert(spark: SparkSession, root: str, out: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Current customer table maintained from the stream of ingested versions.
 
     The greatest (last_update, run date) wins whatever order batches arrive
-    in, so an older version arriving late never overwrites a newer one.
+    in, so an older version arriving late never overwrites a newer one. The stream itself keeps no state.
     """
-    order = ["last_update", *RUN_DATE_COLUMNS]
-    rest = [c for c in CUSTOMER_COLUMNS if c not in order and c != "customer_id"]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    best = history.groupBy("customer_id").agg(F.max(packed).alias("_v"))
-    return best.select("customer_id", *[F.col("_v")[c].alias(c) for c in CUSTOMER_COLUMNS[1:]])
-
-
-def stream_customer_upsert(spark: SparkSession, root: str, out: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
-    """Current customer table maintained from the stream of ingested versions."""
     out, checkpoint = _folders(spark, "stream_customer_upsert", out, checkpoint)
-    result = current_customers(file_stream(spark, root, "customer_history"))
-    run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite_each_trigger(out)), checkpoint)
-    return spark.read.parquet(out)
+    versions = file_stream(spark, root, "customer_history").where("customer_id is not null")
+    return _merged(versions, out, checkpoint, ["customer_id"], ("last_update", *RUN_DATE_COLUMNS), mode="append").select(*CUSTOMER_COLUMNS)
 
 
 # -- joins and sessions ---------------------------------------------------------
@@ -230,8 +234,7 @@ def stream_store_open_rentals(spark: SparkSession, root: str, out: str | None =
     """Copies currently out per store, kept up to date by the rental stream."""
     out, checkpoint = _folders(spark, "stream_open_rentals", out, checkpoint)
     result = open_rentals_per_store(file_stream(spark, root, "rentals"), read_source(spark, root, "inventory"))
-    run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite_each_trigger(out)), checkpoint)
-    return spark.read.parquet(out)
+    return _merged(result, out, checkpoint, ["store_id"])
 
 
 # -- overdue alerts ---------------------------------------------------------------
