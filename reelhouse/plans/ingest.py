@@ -3,9 +3,10 @@
 The first load of a table copies every source row. Later loads take only
 rows past the lake's high-water mark: the latest calendar day of a date
 column (``by_date``), or the largest value of an id column (``by_id``). The
-mark is one scalar aggregate; the delta is a typed predicate, so a JDBC
+mark comes from the table's manifest (:mod:`reelhouse.sources.manifest`), and only
+batches without a valid entry are read for it; the delta is a typed predicate, so a JDBC
 source receives it as a pushed-down ``WHERE`` clause. Rerunning the newest
-run date recomputes the mark from earlier batches only and replaces just
+run date takes the mark from earlier batches only and replaces just
 that partition.
 """
 
@@ -19,7 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.columns import run_date as run_date_col
 from reelhouse.sources import lake
+from reelhouse.sources.manifest import batch_files, mark_columns, record_batch, trusted_entries
 from reelhouse.sources.tables import SOURCE_TABLES, read_source
 
 log = logging.getLogger("reelhouse.ingest")
@@ -72,6 +75,18 @@ def high_water_mark(df: DataFrame, column: str, strategy: str):
     return df.agg(expr.alias("mark")).first()["mark"]
 
 
+def known_mark(spark: SparkSession, existing: DataFrame, path: str, files: Mapping[dt.date, str], before: dt.date, column: str, strategy: str):
+    """The high-water mark of the batches before a run date: from their manifest entries, else from the batch itself."""
+    entries = trusted_entries(spark, path, files)
+    parse = dt.date.fromisoformat if strategy == BY_DATE else int
+    earlier = [day for day in files if day < before]
+    marks = [parse(entries[day][column]) for day in earlier if column in entries.get(day, {})]
+    unknown = [day for day in earlier if column not in entries.get(day, {})]
+    if unknown:
+        marks.append(high_water_mark(existing.where(run_date_col().isin(unknown)), column, strategy))
+    return max((m for m in marks if m is not None), default=None)
+
+
 def rows_after(source: DataFrame, column: str, strategy: str, mark, lookback_days: int = 0) -> DataFrame:
     """Source rows strictly past the mark; NULL never qualifies.
 
@@ -111,7 +126,8 @@ def ingest(spark: SparkSession, source: DataFrame, lake_path: str, run_date: dt.
         raise ValueError("a by_id load needs the id column")
 
     existing = lake.open_lake_table(spark, lake_path)
-    batches = lake.batch_run_dates(existing) if existing is not None else []
+    files = batch_files(existing) if existing is not None else {}
+    batches = sorted(files)
     if batches and run_date < batches[-1]:
         raise ValueError(f"run date {run_date} is older than the newest lake batch {batches[-1]}")
     mark = None
@@ -119,11 +135,12 @@ def ingest(spark: SparkSession, source: DataFrame, lake_path: str, run_date: dt.
     if batches and strategy != FULL:
         chosen = strategy or BY_DATE
         column = column or DEFAULT_DATE_COLUMN
-        earlier = lake.restrict_run_dates(existing, before=run_date)
-        mark = high_water_mark(earlier, column, chosen)
+        mark = known_mark(spark, existing, lake_path, files, run_date, column, chosen)
     delta = rows_after(source, column, chosen, mark, lookback_days) if mark is not None else source
 
-    result = lake.write_batch(delta, lake_path, run_date, replaces=run_date in batches)
+    result = lake.write_batch(delta, lake_path, run_date, replaces=run_date in batches, marks=mark_columns(source.schema))
+    if result.rows_written:
+        record_batch(spark, lake_path, run_date, result.rows_written, result.marks)
     log.info("ingest %s for %s (%s, mark %s): %d rows written",
              table or lake_path, run_date, chosen, mark, result.rows_written)
     return IngestResult(table, run_date, chosen, mark, result.rows_written)

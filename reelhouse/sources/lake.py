@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import run_date as run_date_col
@@ -94,28 +95,32 @@ class WriteResult:
 
     rows_written: int
     partitions: tuple = ()
+    marks: dict = field(default_factory=dict)
 
 
-def write_batch(df: DataFrame, path: str, run_date: dt.date, replaces: bool = False) -> WriteResult:
+def write_batch(df: DataFrame, path: str, run_date: dt.date, replaces: bool = False, marks: Mapping[str, Column] | None = None) -> WriteResult:
     """Write one stamped batch as the run date's partition of a lake table.
 
     Only the run date's partition is replaced (dynamic partition overwrite);
     every other batch stays. The row count comes from the write itself, which
     is the only time the source is read. No rows leave no partition; with
     ``replaces`` the batch that an earlier run of the day wrote is emptied then.
+    ``marks`` are further aggregates to take from the write.
     """
     stamped = stamp_run_date(df, run_date)
     obs = Observation(f"lake_batch_{uuid.uuid4().hex[:8]}")
-    (stamped.observe(obs, F.count(F.lit(1)).alias("rows"))
+    marks = marks or {}
+    (stamped.observe(obs, F.count(F.lit(1)).alias("rows"), *[mark.alias(f"mark_{c}") for c, mark in marks.items()])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*RUN_DATE_COLUMNS)
         .parquet(path))
-    rows = int(obs.get["rows"])
+    metrics = obs.get
+    rows = int(metrics["rows"])
     if replaces and not rows:
         day = "/".join(f"{c}={v}" for c, v in zip(RUN_DATE_COLUMNS, (run_date.year, run_date.month, run_date.day)))
         df.limit(0).write.mode("overwrite").parquet(f"{path}/{day}")
-    return WriteResult(rows, (run_date,))
+    return WriteResult(rows, (run_date,), {c: metrics[f"mark_{c}"] for c in marks})
 
 
 def rewrite_partitions(df: DataFrame, path: str) -> WriteResult:

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import run_date
+from reelhouse.plans import ingest as ingest_module
 from reelhouse.plans.ingest import BY_DATE, BY_ID, ingest
 from reelhouse.sources import lake
+from reelhouse.sources.manifest import compare_manifest, manifest_entries
 
 DDL = "id bigint, last_update timestamp_ntz"
 
@@ -116,3 +118,26 @@ def test_full_load_refuses_an_older_run_date(spark, scratch):
     with pytest.raises(ValueError):
         ingest(spark, spark.createDataFrame(RUNS[0][1], DDL), path, dt.date(2024, 3, 5), strategy="full")
     assert ids_on(spark, path, dt.date(2024, 3, 6)) == [1, 2, 3, 4]
+
+
+def test_loads_take_their_mark_from_the_manifest_unless_an_entry_is_lost_or_stale(spark, scratch, monkeypatch):
+    path, read = f"{scratch}/t", []
+    real = ingest_module.high_water_mark
+
+    def counted(df, column, strategy):
+        read.append(sorted({r[0] for r in df.select(run_date()).distinct().collect()}))
+        return real(df, column, strategy)
+
+    monkeypatch.setattr(ingest_module, "high_water_mark", counted)
+    days = [dt.date(2024, 3, d) for d in range(1, 6)]
+    load = lambda n, day, **how: ingest(spark, spark.createDataFrame([(i, ts("2024-03-01") + dt.timedelta(days=i)) for i in range(n)], DDL), path, day, **how)
+    assert load(3, days[0]).mark is None and load(5, days[1]).mark == dt.date(2024, 3, 3)
+    assert load(6, days[2], strategy=BY_ID, column="id").mark == 4 and read == []
+    # Made-up damage: a batch appended to from outside, and a batch whose load stopped before its entry.
+    extra = spark.createDataFrame([(90, ts("2024-03-30"))], DDL)
+    extra.write.mode("append").parquet(f"{path}/exec_year=2024/exec_month=3/exec_day=1")
+    lake.write_batch(spark.createDataFrame([(70, ts("2024-04-02"))], DDL), path, days[3])
+    assert load(95, days[4], strategy=BY_ID, column="id").mark == 90 and read == [[days[0], days[3]]]
+    found = {r.run_date: r for r in compare_manifest(manifest_entries(spark, path, "last_update", "id"), spark.read.parquet(path), id_column="id").collect()}
+    assert {d: r.status for d, r in found.items()} == dict(zip(days, ["stale", "ok", "ok", "no_entry", "ok"]))
+    assert (found[days[0]].recorded_rows, found[days[0]].lake_rows, found[days[0]].lake_mark_id) == (3, 4, 90)
