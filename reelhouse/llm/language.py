@@ -139,7 +139,8 @@ class LanguageModel:
         starts, length, text = starts[order], length[order], text[order]
         wide, across = len(self.languages), width(len(self.alphabet))
         state = np.repeat(self.roots[:, None], len(text), axis=1)
-        found = np.ones(state.shape, np.int32)
+        # A phrase that goes on over the border of two pieces is counted in the first only.
+        found = np.repeat((first[order] == 0).astype(np.int32)[None], wide, axis=0)
         for i in range(int(length[0]) if len(length) else 0):
             n = int(np.searchsorted(-length, -i, "left"))
             cell = self.table[state[:, :n] * across + letters[starts[:n] + i]]
@@ -157,10 +158,13 @@ def fit_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", k
                   letters: int = 40_000, docs: int = 150) -> LanguageModel | None:
     """Learn every language that has a label, from at most ``letters`` characters of ``docs`` texts each.
 
+    A long text gives a part that begins anywhere in it, by a hash of its key.
     Rows without text or label are left out; None when nothing is left.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    part = F.substring(F.col(text), 1, 4 * letters // docs).alias("part")
+    size = 4 * letters // docs
+    later = F.greatest(F.char_length(text) - size, F.lit(0)) + 1
+    part = F.substring(F.col(text), F.pmod(F.xxhash64(F.lit("part"), key), later).cast("int") + 1, F.lit(size)).alias("part")
     texts: dict[str, str] = {}
     for r in labelled_sample(rows, lang, key, docs, [part]):
         texts[r["label"]] = (texts.get(r["label"], "") + " " + r["part"][: 2 * letters // docs])[:letters]

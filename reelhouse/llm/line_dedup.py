@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from reelhouse.llm.columns import BLANKS, ascii_lower, written
@@ -16,6 +17,17 @@ def line_key(line: Column) -> Column:
     return ascii_lower(F.btrim(line, F.lit(BLANKS)))
 
 
+def _split_lines(found: DataFrame) -> DataFrame:
+    """Lines whose copies lie in several ranges, with their documents counted over all: line, all_docs, last_doc.
+
+    Such a line is the first or last of a range, so there are fewer of them than ranges.
+    """
+    ends = found.groupBy("range").agg(F.array_distinct(F.array(F.min("line"), F.max("line"))).alias("ends"))
+    split = ends.select(F.explode("ends").alias("line")).groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
+    docs = found.join(F.broadcast(split), "line", "left_semi").groupBy("line", "doc").agg(F.lit(1).alias("one"))
+    return docs.groupBy("line").agg(F.count("*").alias("all_docs"), F.max("doc").alias("last_doc"))
+
+
 def drop_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """One row per document that loses lines: doc_id, body, n_dropped, dropped.
@@ -27,23 +39,29 @@ def drop_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     entry. ``body`` is the hash of the text, so that rows which repeat an id
     with other texts keep bitmaps of their own.
 
-    128-bit hashes of lines, not lines, are range-partitioned with their
-    document, which also splits a line that stands everywhere, and sorted by
-    hash, document and position. Each task streams over its range to count a
-    line's documents and take the first occurrence, and the short summaries
-    meet afterwards. Documents without an id keep all lines.
+    128-bit hashes of lines, not lines, are dealt out by ranges of hash and
+    document and sorted by hash, document and position, largest document first. Each task streams
+    over the copies of a line: the first is the one that stays, and every
+    first occurrence in a document counts one more. A range may end within a line's
+    copies, at most once, so a line that stands everywhere is split over tasks, and what is
+    broadcast to join its parts has no more rows than there are ranges.
+    Documents without an id keep all lines.
     """
     lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), line_key)
     hashes = F.transform(lines, lambda k: F.when(F.char_length(k) >= min_chars, F.struct(
         F.xxhash64(k).alias("h1"), F.xxhash64(F.lit(1), k).alias("h2"))))
     found = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("body"), F.posexplode(hashes)) \
-        .where("col is not null and doc is not null").select("doc", "body", "pos", "col.*")
-    found = written(found, "lines")
-    ranged = found.repartitionByRange("h1", "h2", "doc").sortWithinPartitions("h1", "h2", F.desc("doc"), "pos")
-    by_doc = ranged.groupBy("h1", "h2", "doc").agg(F.min("pos").alias("pos"))
-    common = by_doc.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc").alias("keeper")) \
-        .where(F.col("docs") >= min_docs)
-    lost = found.join(common, ["h1", "h2"]).where("doc != keeper")
+        .where("col is not null and doc is not null").select("doc", "body", "pos", F.col("col").alias("line"))
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = written(found.repartitionByRange(ranges, "line", F.desc("doc")).withColumn("range", F.spark_partition_id()), "lines")
+
+    copies = W.partitionBy("range", "line").orderBy(F.desc("doc"), "pos")
+    is_first = ~F.lag("doc").over(copies).eqNullSafe(F.col("doc"))
+    all_copies = W.partitionBy("range", "line")
+    streamed = found.withColumn("first", is_first.cast("int")).withColumns({"docs": F.sum("first").over(all_copies), "keeper": F.max("doc").over(all_copies)})
+    split = _split_lines(found)
+    lost = streamed.join(F.broadcast(split), "line", "left") \
+        .where((F.coalesce("all_docs", "docs") >= min_docs) & (F.col("doc") != F.coalesce("last_doc", "keeper")))
     words = lost.groupBy("doc", "body", F.floor(F.col("pos") / WORD).cast("int").alias("word")) \
         .agg(F.bit_or(F.expr(f"shiftleft(1L, pos % {WORD})")).alias("bits"))
     return words.groupBy("doc", "body").agg(

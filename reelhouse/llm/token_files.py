@@ -140,31 +140,37 @@ def encoder_of(vocabulary: str) -> WordEncoder:
     return _encoders[key]
 
 
+def symbol_kind(ids: int) -> str:
+    """The number type of symbols for a vocabulary of so many ids."""
+    return "<u2" if ids <= SYMBOLS else "<u4"
+
+
 def compress(ids: np.ndarray, symbols: int, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the symbols that remain, the rules, and the number of ids each rule stands for.
 
     Every round counts the pairs that stand side by side and replaces the most
     frequent, at least ``least`` times found, all at once; where two of them
     overlap the left one wins. Pairs are first counted by hash, so only
-    those of frequent hashes are sorted.
+    those of frequent hashes are sorted. Symbols have 16 bits, or 32 if the vocabulary needs more.
     """
-    x, first = ids.astype(np.uint32), symbols
-    length = np.ones(SYMBOLS, np.int64)
+    x, first, kind = ids.astype(np.uint32), symbols, symbol_kind(symbols)
+    whole, half, factor, most = (np.uint32, 16, 2654435769, SYMBOLS) if kind == "<u2" else (np.uint64, 32, 11400714819323198485, symbols + SYMBOLS)
+    length = np.ones(most, np.int64)
     rules = []
-    while symbols < SYMBOLS and len(x) > 1:
-        pair = x[:-1] << np.uint32(16) | x[1:]
-        bucket = pair * np.uint32(2654435769) >> np.uint32(12)
+    while symbols < most and len(x) > 1:
+        pair = x[:-1].astype(whole, copy=False) << whole(half) | x[1:]
+        bucket = pair * whole(factor) >> whole(2 * half - 20)
         often = np.bincount(bucket, minlength=1 << 20) >= least
         at = np.flatnonzero(often[bucket])
         found, which, counts = np.unique(pair[at], return_inverse=True, return_counts=True)
-        wanted = (counts >= least) & (length[found >> 16] + length[found & 0xFFFF] <= LONGEST)
+        wanted = (counts >= least) & (length[found >> whole(half)] + length[found & whole(2 ** half - 1)] <= LONGEST)
         ranked = np.flatnonzero(wanted)[np.argsort(-counts[wanted], kind="stable")]
-        ranked = ranked[: min(SYMBOLS - symbols, max(256, len(ranked) // 4))]
+        ranked = ranked[: min(most - symbols, max(256, len(ranked) // 4))]
         if not len(ranked):
             break
         new = np.zeros(len(found), np.uint32)
         new[ranked] = np.arange(symbols, symbols + len(ranked))
-        a, b = found[ranked] >> 16, found[ranked] & 0xFFFF
+        a, b = found[ranked] >> whole(half), found[ranked] & whole(2 ** half - 1)
         length[symbols:symbols + len(ranked)] = length[a] + length[b]
         rules.append(np.stack([a, b], axis=1))
         symbols += len(ranked)
@@ -178,7 +184,7 @@ def compress(ids: np.ndarray, symbols: int, least: int = 8) -> tuple[np.ndarray,
         stay[at[take] + 1] = False
         x = x[stay]
     rules = np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32)
-    return x.astype(np.uint16), rules.astype(np.uint16), length[first:first + len(rules)].astype(np.uint32)
+    return x.astype(kind), rules.astype(kind), length[first:first + len(rules)].astype(np.uint32)
 
 
 class Shard:
@@ -196,8 +202,9 @@ class Shard:
             at += found.nbytes
             return found
 
-        self.rules, self.lengths = take("<u2", 2 * rules).reshape(-1, 2), take("<u4", rules)
-        self.left, self.marks = take("<u2", left), take("<i8", -(-left // STRIDE))
+        kind = symbol_kind(first)
+        self.rules, self.lengths = take(kind, 2 * rules).reshape(-1, 2), take("<u4", rules)
+        self.left, self.marks = take(kind, left), take("<i8", -(-left // STRIDE))
         self.docs, self.starts, self.total = take("<i8", docs), take("<i8", docs), total
         self.sizes = np.concatenate([np.ones(first, np.int64), self.lengths.astype(np.int64)])
         self.at = np.cumsum(self.sizes) - self.sizes
@@ -223,12 +230,13 @@ class Shard:
 def pack(ids: np.ndarray, docs: np.ndarray, counts: np.ndarray, symbols: int) -> bytes:
     """A file's bytes for some documents' ids."""
     left, rules, lengths = compress(ids, symbols)
+    kind = symbol_kind(symbols)
     sizes = np.concatenate([np.ones(symbols, np.int64), lengths])[left]
     head = np.array([symbols, len(rules), len(left), len(docs), len(ids)], "<i8")
     starts = np.cumsum(counts) - counts
     marks = (np.cumsum(sizes) - sizes)[::STRIDE]
-    return MAGIC + b"".join(x.astype(kind).tobytes() for x, kind in (
-        (head, "<i8"), (rules, "<u2"), (lengths, "<u4"), (left, "<u2"), (marks, "<i8"), (docs, "<i8"), (starts, "<i8")))
+    return MAGIC + b"".join(x.astype(to).tobytes() for x, to in (
+        (head, "<i8"), (rules, kind), (lengths, "<u4"), (left, kind), (marks, "<i8"), (docs, "<i8"), (starts, "<i8")))
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, end: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -237,7 +245,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, end: int, doc_id: str = "doc_
     Returns the files: file, start (ids of all files before it) and n_tokens.
     Ids are range-partitioned, so the files of all tasks follow one another. A
     null text has only the end id. Rows with equal ids stay side by side; a null id comes first and
-    is written as the smallest long. The vocabulary must have under 65,536 ids.
+    is written as the smallest long.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

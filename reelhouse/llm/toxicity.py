@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.columns import text_parts
+from reelhouse.llm.columns import text_parts, written
 from reelhouse.llm.sampling import labelled_sample
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -183,7 +184,7 @@ class ToxicityModel:
     def __init__(self, rows: list[tuple[str, int]], base: float, rounds: int = 40, seed: int = 7):
         texts = [(WORDS.findall(t.lower()), y) for i, (t, y) in enumerate(rows) if i % 4]
         self.base = min(0.99, max(0.001, base))
-        self.network, self.scale = None, (1.0, 0.0)
+        self.network, self.scale, self.silent = None, (1.0, 0.0), 0.0
         self.words, self.parts, self.number = Evidence(self.base), Evidence(self.base), {}
         if len({y for _, y in texts}) < 2:
             return
@@ -268,17 +269,57 @@ class ToxicityModel:
                 own = words[np.minimum(places, len(words) - 1)]
                 np.maximum.at(best, text, self.network.run([table[0][own], table[1][own]], real))
             p = np.clip(best, 1e-6, 1 - 1e-6).astype(np.float64)
-            return np.where(sizes > 0, sigmoid(self.scale[0] * np.log(p / (1 - p)) + self.scale[1]), 0.0)
+            return np.where(sizes > 0, sigmoid(self.scale[0] * np.log(p / (1 - p)) + self.scale[1]), self.silent)
 
         return score
 
 
+def strongest_part(text: str, evidence: dict[str, float], chars: int) -> str:
+    """The part of at most ``chars`` characters, from the start of a word on, that holds most evidence."""
+    text = text.lower()
+    known = [(m.start(), m.end(), evidence[m[0]]) for m in WORDS.finditer(text) if m[0] in evidence]
+    best, start, total, first = 0.0, 0, 0.0, 0
+    for _, end, value in known:
+        total += value
+        while end - known[first][0] > chars and total > 0 and known[first][1] < end:
+            total -= known[first][2]
+            first += 1
+        if total > best:
+            best, start = total, known[first][0]
+    return text[max(0, min(start - chars // 4, len(text) - chars)):][:chars] if best else text[:chars]
+
+
+def _bounded(texts: DataFrame, chars: int) -> DataFrame:
+    """``texts`` (doc, text, label, place) with no text longer than ``chars``: long ones give their most telling part.
+
+    What tells is how often the sampled documents that hold a word are toxic. It is
+    counted over their whole texts, in Spark, and only words that several of them hold are sent around.
+    """
+    texts = written(texts, "labelled-texts")
+    if texts.where(F.char_length("text") > chars).isEmpty():
+        return texts
+    base = min(0.99, max(0.001, texts.agg(F.avg("label")).first()[0]))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), F.lit(0)))
+    counts = texts.select("label", F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+    odds = {r["word"]: log_odds(r["n"], r["toxic"], base) for r in counts.where("n >= 3 and toxic > 0").collect()}
+    evidence = texts.sparkSession.sparkContext.broadcast({w: v for w, v in odds.items() if v > 0.3})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i, part in text_parts(b.column(1)):
+                short = [t if len(t) <= chars else strongest_part(t, evidence.value, chars) for t in part]
+                yield b.slice(i, len(part)).set_column(1, "text", pa.array(short))
+
+    return texts.select("doc", "text", "label", "place").mapInArrow(cut, texts.select("doc", "text", "label", "place").schema)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", doc_id: str = "doc_id",
                  each: int = 700, chars: int = 10_000, rounds: int = 40) -> ToxicityModel:
-    """Train on at most ``each`` documents of either label (1 is toxic) and ``chars`` characters of each.
+    """Train on at most ``each`` documents of either label (1 is toxic), and of long texts on the most telling ``chars`` characters.
 
     ``labels`` has the same ids as ``docs``. Rows without text, id or label are
-    left out. Without documents of both labels every text scores their share of toxic ones.
+    left out. Without documents of both labels every text scores their share of toxic ones, and
+    so does, with them, a text without words, where the sample's own wordless texts count as well.
     """
     rows = labels.where(F.col(doc_id).isNotNull() & F.col(label).isin(0, 1))
     chosen = [(r["doc"], int(r["label"]), r["place"]) for r in labelled_sample(rows, label, doc_id, each, [F.col(doc_id).alias("doc")])]
@@ -286,14 +327,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
         return ToxicityModel([], 0.0)
     kind = labels.schema[doc_id].dataType.simpleString()
     ids = docs.sparkSession.createDataFrame(chosen, f"doc {kind}, label int, place long")
-    texts = docs.select(F.col(doc_id).alias("doc"), F.substring(text, 1, chars).alias("text")).where("text is not null")
-    found = sorted(texts.join(F.broadcast(ids), "doc").collect(), key=lambda r: (r["place"], r["text"]))
+    texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("text is not null")
+    found = sorted(_bounded(texts.join(F.broadcast(ids), "doc"), chars).collect(), key=lambda r: (r["place"], r["text"]))
     toxic = sum(r["label"] for r in found)
     model = ToxicityModel([(r["text"], r["label"]) for r in found], toxic / max(1, len(found)), rounds)
     counts = {int(r[0]): r[1] for r in rows.groupBy(label).count().collect()}
     if 0 < toxic < len(found):  # from the even mix of the sample to that of all labels
         shift = math.log(counts[1] / counts[0]) - math.log(toxic / (len(found) - toxic))
         model.scale = (model.scale[0], model.scale[1] + shift)
+        silent = [r["label"] for r in found if not WORDS.search(r["text"])]
+        model.silent = (sum(silent) + counts[1] / (counts[0] + counts[1])) / (len(silent) + 1)
     return model
 
 
@@ -306,7 +349,7 @@ def _scored(model: ToxicityModel, text: int, use, batches: Iterator[pa.RecordBat
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each row's id and score from 0 to 1; a text without words (or null) scores 0 with a trained model."""
+    """Each row's id and score from 0 to 1; texts without words (or null) all score what labelled ones of their kind suggest."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     row = lambda b, p: pa.RecordBatch.from_arrays([b.column(0), pa.array(p)], ["doc", "score"])
     rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
@@ -315,7 +358,9 @@ def toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.3, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose text scores below ``limit``."""
+    """The rows of ``docs``, all columns as they are, whose text scores below ``limit``; one without words has nothing toxic and stays."""
+    model = copy(model)
+    model.silent = 0.0
     shared = docs.sparkSession.sparkContext.broadcast(model)
     keep = lambda b, p: b.filter(pa.array(p < limit))
     at = docs.columns.index(text)
