@@ -1,8 +1,8 @@
 """Versioned rows: newest version per key, validity ranges, as-of lookups.
 
 The lake keeps every ingested version of a row. These operators answer the
-three questions asked of such history, each as an aggregation or a bucketed
-window so that no task ever holds all rows of one key:
+three questions asked of such history, each as an aggregation or a scan over
+sorted ranges so that no task ever holds all rows of one key:
 
 * which version is current (``latest_by``),
 * when was each version current (``validity_ranges``),
@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.columns import month_start
+from reelhouse.operators.scans import running
+from reelhouse.operators.windows import next_in_key
 
 
 def latest_by(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,19 +37,14 @@ def latest_by(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) ->
         .select(*df.columns)
 
 
-def validity_ranges(versions: DataFrame, key: str, since: str,
-                    bucket: Column | None = None) -> DataFrame:
+def validity_ranges(versions: DataFrame, key: str, since: str) -> DataFrame:
     """Add ``valid_from``, ``valid_to`` and ``is_current`` to unique versions.
 
     ``versions`` holds one row per (key, since). ``valid_to`` is the key's
     next greater ``since`` (NULL for the newest), so the intervals of a key
-    neither overlap nor leave gaps. The "next" lookup is bucketed by month
-    of ``since`` to stay balanced for keys with very many versions.
+    neither overlap nor leave gaps.
     """
-    from reelhouse.operators.windows import next_in_key
-
-    bucket = month_start(since) if bucket is None else bucket
-    linked = next_in_key(versions, key, [since], bucket, [since], prefix="_next_")
+    linked = next_in_key(versions, key, [since], [since], prefix="_next_")
     return linked.withColumns({
         "valid_from": F.col(since),
         "valid_to": F.col(f"_next_{since}"),
@@ -56,52 +52,21 @@ def validity_ranges(versions: DataFrame, key: str, since: str,
     }).drop(f"_next_{since}")
 
 
-def as_of_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
-               carry: Sequence[str], bucket=month_start) -> DataFrame:
+def as_of_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, carry: Sequence[str]) -> DataFrame:
     """Attach to each left row the right row of its key current at ``left_ts``.
 
     "Current" means the greatest ``right_ts`` not later than ``left_ts``;
     ``right`` must be unique on (key, right_ts). Unmatched left rows, and
     rows with a NULL key or time, get NULLs. Every left row is kept.
 
-    Plan: left and right rows are unioned into one time line and forward
-    filled inside (key, month) groups; a left row whose month holds no
-    earlier right row takes the newest right row of the key's earlier
-    months, from a small per-(key, month) summary. The union is sorted
-    within (key, month) only, so a key holding a large share of the left
-    rows is spread over one task per month.
+    Plan: left and right rows are unioned into one time line per key, along
+    which each left row takes the last right row before it.
     """
-    carry = list(carry)
-    tag_r, tag_l = 0, 1   # at equal times the right row comes first: "not later than"
-    row_type = F.struct(*[F.col(c) for c in left.columns])
-    payload = F.struct(F.col(right_ts).alias("_ts"), *[F.col(c) for c in carry])
-    whole = left.select(F.col(key).alias("_k"), F.col(left_ts).alias("_t"), row_type.alias("_row"))
-    row_schema = whole.schema["_row"].dataType
-    r = right.where(F.col(key).isNotNull() & F.col(right_ts).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(right_ts).alias("_t"), F.lit(tag_r).alias("_tag"),
-        payload.alias("_v"), F.lit(None).cast(row_schema).alias("_row"))
-    value_schema = r.schema["_v"].dataType
-    timed = F.col("_k").isNotNull() & F.col("_t").isNotNull()
-    l_rows = whole.where(timed).select(
-        "_k", "_t", F.lit(tag_l).alias("_tag"), F.lit(None).cast(value_schema).alias("_v"), "_row")
-    line = r.unionByName(l_rows).withColumn("_b", bucket(F.col("_t")))
-
-    inside = (Window.partitionBy("_k", "_b").orderBy("_t", "_tag")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    line = line.withColumn("_cur", F.last("_v", ignorenulls=True).over(inside))
-
-    # Every (key, month) holding any row gets a summary; max ignores the
-    # left rows' NULL payloads, so it is the month's newest right row.
-    summary = line.groupBy("_k", "_b").agg(F.max("_v").alias("_last"))
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
-
-    matched = (line.where(F.col("_tag") == tag_l)
-               .join(summary, ["_k", "_b"], "left")
-               .select("_row", F.coalesce("_cur", "_prev").alias("_m")))
-    untimed = whole.where(~timed).select(
-        "_row", F.lit(None).cast(value_schema).alias("_m"))
-    out = matched.unionByName(untimed)
-    return out.select(*[F.col("_row")[c].alias(c) for c in left.columns],
-                      F.col("_m._ts").alias(f"{right_ts}_matched"),
-                      *[F.col("_m")[c].alias(c) for c in carry])
+    payload = F.struct(F.col(right_ts).alias("_ts"), *carry)
+    timed = F.col(left_ts).isNotNull()
+    rows = left.select(F.when(timed, F.col(key)).alias("_k"), F.col(left_ts).alias("_t"), F.lit(1).alias("_tag"), F.struct(*left.columns).alias("_row"))
+    current = right.where(F.col(key).isNotNull() & F.col(right_ts).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(right_ts).alias("_t"), F.lit(0).alias("_tag"), payload.alias("_v"))  # 0: at equal times the right row comes first
+    line = running(current.unionByName(rows, allowMissingColumns=True), "_k", ["_t", "_tag"], {"_m": ("last", "_v")})
+    return line.where("_tag = 1").select(*[F.col("_row")[c].alias(c) for c in left.columns],
+                                         F.col("_m._ts").alias(f"{right_ts}_matched"), *[F.col("_m")[c].alias(c) for c in carry])

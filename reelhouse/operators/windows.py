@@ -1,59 +1,34 @@
-"""Window operators that stay balanced when one key holds a large share of rows.
+"""The previous or next row of each key, balanced when one key holds a large share of rows.
 
 A plain ``lag`` or ``lead`` over ``Window.partitionBy(key)`` sends every row
-of a key to one task. The rental chain's house account alone holds about a
-tenth of all rentals, so per-key windows are split into (key, time bucket)
-groups and stitched back together with a small per-bucket summary.
+of a key to one task, and the rental chain's house account alone holds about a
+tenth of all rentals. These run over sorted ranges instead (see
+:mod:`reelhouse.operators.scans`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.scans import running
 
-def _neighbour_in_key(df: DataFrame, key: str, order: list[str], bucket: Column,
-                      carry: list[str], prefix: str, forward: bool) -> DataFrame:
-    fields = list(dict.fromkeys(order + carry))
-    packed = F.struct(*[F.col(c) for c in fields])
-    staged = df.withColumn("_bucket", bucket).withColumn("_row", packed)
 
-    step = F.lead if forward else F.lag
-    inner = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
-    staged = staged.withColumn("_near_in", step("_row").over(inner))
+def _neighbour_in_key(df: DataFrame, key: str, order: list[str], carry: list[str], prefix: str, backward: bool) -> DataFrame:
+    near = running(df.withColumn("_row", F.struct(*carry)), key, order, {"_near": ("last", "_row")}, backward)
+    return near.withColumns({f"{prefix}{c}": F.col("_near")[c] for c in carry}).drop("_row", "_near")
 
-    # The struct's leading fields are the order columns, so the greatest
-    # (least) struct is the bucket's last (first) row.
-    edge = F.min("_row") if forward else F.max("_row")
-    summary = staged.groupBy(key, "_bucket").agg(edge.alias("_edge"))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    summary = summary.withColumn("_near_bucket", step("_edge").over(across)).drop("_edge")
 
-    joined = staged.join(summary, [key, "_bucket"], "left")
-    near = F.coalesce(F.col("_near_in"), F.col("_near_bucket"))
-    out = joined.withColumns({f"{prefix}{c}": near[c] for c in carry})
-    return out.drop("_bucket", "_row", "_near_in", "_near_bucket")
-
-
-def previous_in_key(df: DataFrame, key: str, order: list[str], bucket: Column,
-                    carry: list[str], prefix: str = "previous_") -> DataFrame:
+def previous_in_key(df: DataFrame, key: str, order: list[str], carry: list[str], prefix: str = "previous_") -> DataFrame:
     """Attach the previous row's ``carry`` columns within each ``key``.
 
-    Rows are ordered by ``order`` (ties must be broken by the last column);
-    ``bucket`` must be a non-decreasing function of that order, such as the
-    month of a timestamp. The first row of a key gets NULLs.
-
-    Plan: a window over (key, bucket) finds the previous row inside the
-    bucket; a per-(key, bucket) summary holds each bucket's last row; a
-    window over each key's few bucket summaries finds the last row of the
-    preceding bucket, joined back on (key, bucket). No task sees more than
-    one bucket of one key, and the result equals the plain per-key ``lag``.
+    Rows are ordered by ``order`` (ties must be broken by the last column).
+    The first row of a key, and rows with a NULL key, get NULLs.
     """
-    return _neighbour_in_key(df, key, order, bucket, carry, prefix, forward=False)
+    return _neighbour_in_key(df, key, order, carry, prefix, backward=False)
 
 
-def next_in_key(df: DataFrame, key: str, order: list[str], bucket: Column,
-                carry: list[str], prefix: str = "next_") -> DataFrame:
+def next_in_key(df: DataFrame, key: str, order: list[str], carry: list[str], prefix: str = "next_") -> DataFrame:
     """Attach the next row's ``carry`` columns within each ``key``; see
     :func:`previous_in_key`. The last row of a key gets NULLs."""
-    return _neighbour_in_key(df, key, order, bucket, carry, prefix, forward=True)
+    return _neighbour_in_key(df, key, order, carry, prefix, backward=True)

@@ -222,7 +222,7 @@ def overlapping_rentals(rentals: DataFrame) -> DataFrame:
     its own start if that is later, so it is known from the latest return so far.
     """
     back = F.coalesce("return_date", F.expr(NEVER))
-    rented = rentals.where("rental_date is not null").select(
+    rented = rentals.where("inventory_id is not null and rental_date is not null").select(
         "inventory_id", "rental_id", "rental_date", F.when(back > F.col("rental_date"), back).alias("back"))
     known = running(rented, "inventory_id", ["rental_date", "rental_id"], {"all_back": ("max", "back")})
 

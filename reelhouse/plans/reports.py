@@ -228,13 +228,12 @@ def staff_monthly_performance(spark: SparkSession, root: str) -> DataFrame:
 def customer_rental_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Hours since each customer's previous rental, per rental.
 
-    Uses the bucketed previous-row operator, so the house account's rentals
-    are spread over one task per month instead of one task in total.
+    Uses the previous-row operator, which spreads the house account's rentals
+    over sorted ranges instead of giving them all to one task.
     """
     rentals = _tables(spark, root)["rentals"].where(F.col("rental_date").isNotNull()).select(
         "rental_id", "customer_id", "rental_date")
-    linked = previous_in_key(rentals, "customer_id", ["rental_date", "rental_id"],
-                             month_start("rental_date"), ["rental_date", "rental_id"])
+    linked = previous_in_key(rentals, "customer_id", ["rental_date", "rental_id"], ["rental_date", "rental_id"])
     return linked.select(
         "rental_id", "customer_id", "rental_date",
         F.col("previous_rental_id"),

@@ -16,13 +16,14 @@ def test_running_values_equal_a_plain_loop(spark):
     df = spark.createDataFrame(rng.sample(rows, len(rows)), "k int, i int, v int")
     values = {"total": ("sum", "v"), "top": ("max", "v"), "previous": ("last", "v")}
     got = {r.i: (r.total, r.top, r.previous) for r in running(df, "k", ["i"], values).collect()}
-    want, seen = {}, defaultdict(list)
-    for k, i, v in rows:
-        if k is not None:
-            known = [x for x in seen[k] if x is not None]
+    later = {r.i: (r.total, r.top, r.previous) for r in running(df, "k", ["i"], values, backward=True).collect()}
+    for found, seen_rows in ((got, rows), (later, rows[::-1])):
+        want, seen = {}, defaultdict(list)
+        for k, i, v in seen_rows:
+            known = [x for x in seen[k] if x is not None and k is not None]
             want[i] = (sum(known), max(known, default=None), known[-1] if known else None)
             seen[k].append(v)
-    assert got == want
+        assert found == want
     assert running(df.limit(0), "k", ["i"], values).count() == 0
 
 
