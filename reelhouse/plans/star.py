@@ -3,7 +3,8 @@
 Each model is a function from source DataFrames to one DataFrame. The day
 filter on the driving table runs before any join, so it is pushed into the
 Parquet scan, and every lookup is narrowed to the columns the model needs.
-Models take a day range ``[first, last]``; a daily build passes one day.
+Models take a day range ``[first, last]``; a daily build passes one day, and
+dimensions of all rows that the driving table has take None.
 
 ``compat=True`` reproduces the legacy warehouse layout's values where
 those were lossy: 32-bit float prices, rating parsed as a float, the
@@ -47,17 +48,22 @@ def location(tables: Mapping[str, DataFrame]) -> DataFrame:
             .select("address_id", *LOCATION_COLUMNS))
 
 
+def _changed(df: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """The rows last changed on the day(s); all rows without a first day."""
+    return df if first is None else df.where(falls_on("last_update", first, last))
+
+
 def _with_location(df: DataFrame, tables, how: str = "left") -> DataFrame:
     return df.join(location(tables), "address_id", how)
 
 
-def dim_customer(tables, first: dt.date, last: dt.date | None = None, compat: bool = False) -> DataFrame:
+def dim_customer(tables, first: dt.date | None, last: dt.date | None = None, compat: bool = False) -> DataFrame:
     """Customers changed on the day(s), with their location and an active flag.
 
     A customer without a location row gets all five location columns NULL.
     ``update_date`` is the change day, the table's partition column.
     """
-    changed = tables["customers"].where(falls_on("last_update", first, last)).select(
+    changed = _changed(tables["customers"], first, last).select(
         "customer_id", "first_name", "last_name", "email", "address_id", "active", "last_update")
     out = _with_location(changed, tables).select(
         "customer_id", "first_name", "last_name", "email",
@@ -65,9 +71,9 @@ def dim_customer(tables, first: dt.date, last: dt.date | None = None, compat: bo
     return out if compat else out.withColumn("update_date", F.to_date("last_update"))
 
 
-def dim_staff(tables, first: dt.date, last: dt.date | None = None, compat: bool = False) -> DataFrame:
+def dim_staff(tables, first: dt.date | None, last: dt.date | None = None, compat: bool = False) -> DataFrame:
     """Staff members changed on the day(s), with their location."""
-    changed = tables["staff"].where(falls_on("last_update", first, last)).select(
+    changed = _changed(tables["staff"], first, last).select(
         "staff_id", "first_name", "last_name", "email", "address_id", "active", "last_update")
     out = _with_location(changed, tables).select(
         "staff_id", "first_name", "last_name", "email",
@@ -75,12 +81,12 @@ def dim_staff(tables, first: dt.date, last: dt.date | None = None, compat: bool
     return out if compat else out.withColumn("update_date", F.to_date("last_update"))
 
 
-def dim_store(tables, first: dt.date, last: dt.date | None = None, compat: bool = False) -> DataFrame:
+def dim_store(tables, first: dt.date | None, last: dt.date | None = None, compat: bool = False) -> DataFrame:
     """Stores changed on the day(s) that have both a manager and a location.
 
     The store's own address gives the location, not the manager's.
     """
-    changed = tables["stores"].where(falls_on("last_update", first, last)).select(
+    changed = _changed(tables["stores"], first, last).select(
         "store_id", "manager_staff_id", "address_id", "last_update")
     managers = tables["staff"].select(
         F.col("staff_id").alias("manager_staff_id"),
@@ -92,12 +98,12 @@ def dim_store(tables, first: dt.date, last: dt.date | None = None, compat: bool
     return out if compat else out.withColumn("update_date", F.to_date("last_update"))
 
 
-def dim_movie(tables, first: dt.date, last: dt.date | None = None, compat: bool = False) -> DataFrame:
+def dim_movie(tables, first: dt.date | None, last: dt.date | None = None, compat: bool = False) -> DataFrame:
     """Films changed on the day(s), with language name, defaults and flat features.
 
     ``last_update`` becomes the change day and is the partition column.
     """
-    films = tables["films"].where(falls_on("last_update", first, last))
+    films = _changed(tables["films"], first, last)
     languages = tables["languages"].select("language_id", F.col("name").alias("_language"))
     joined = films.join(languages, "language_id", "left")
     default = UNKNOWN_LANGUAGE_COMPAT if compat else UNKNOWN_LANGUAGE
@@ -181,7 +187,11 @@ def sales_for_rentals(tables, rentals: DataFrame, compat: bool = False) -> DataF
     payments = (tables["payments"].select("payment_id", "rental_id", "amount", "payment_date")
                 .join(rentals.select("rental_id"), "rental_id", "left_semi"))
     paid = payments.dropDuplicates(["rental_id", "payment_id"]).drop("payment_id")
-    joined = rentals.join(inventory, "inventory_id", "left").join(paid, "rental_id", "left")
+    return sales_columns(rentals.join(inventory, "inventory_id", "left").join(paid, "rental_id", "left"), compat)
+
+
+def sales_columns(joined: DataFrame, compat: bool = False) -> DataFrame:
+    """The sales fact's columns from rentals joined to their copies and payments."""
     amount = F.col("amount").cast("int") if compat else F.col("amount").cast("decimal(5,2)")
     return joined.select(
         F.col("rental_id").alias("sale_id"),

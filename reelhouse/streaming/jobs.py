@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import minutes_between
+from reelhouse.plans.star import sales_columns, sales_for_rentals
 from reelhouse.session import work_folder
-from reelhouse.sources.lake import RUN_DATE_COLUMNS
+from reelhouse.sources.lake import RUN_DATE_COLUMNS, open_lake_table
+from reelhouse.sources.replacement import finish_replacements, replace_partitions
 from reelhouse.sources.running import merge_rows, read_running
 from reelhouse.sources.tables import declared_schema, read_source
 
@@ -280,6 +282,64 @@ def stream_overdue_alerts(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(out)
 
 
+# -- the sales fact ---------------------------------------------------------------
+
+def rentals_with_payments(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every rental seen so far with all its distinct payments, whichever came first.
+
+    State holds one row a rental id (use the RocksDB state store for large
+    histories). Payments wait there, however long, until their rental arrives.
+    """
+    rental = F.struct("rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update")
+    paid = F.struct("payment_id", "payment_date", "amount")
+    events = (rentals.select("rental_id", rental.alias("rental")).unionByName(payments.select("rental_id", paid.alias("payment")), allowMissingColumns=True)
+              .where(F.col("rental_id").isNotNull()))
+    version = F.when(F.col("rental").isNotNull(), F.struct("rental.last_update", "rental.return_date"))
+    state = events.groupBy("rental_id").agg(F.max_by("rental", version).alias("rental"), F.collect_set("payment").alias("payments"))
+    return state.where(F.col("rental.rental_date").isNotNull())
+
+
+def publish_sales(changed: DataFrame, inventory: DataFrame, path: str) -> None:
+    """Replace the sales of the changed rentals in the fact at ``path``, which is partitioned by rental day.
+
+    ``changed`` has each rental once with all its payments, so publishing it again
+    gives the same table. Only the days of these rentals are rewritten. A rental's day never changes.
+    """
+    spark, days = changed.sparkSession, ("rental_year", "rental_month", "rental_day")
+    copies = inventory.select("inventory_id", "film_id", "store_id")
+    pairs = changed.select("rental_id", "rental.*", F.explode_outer("payments").alias("p")).select("*", "p.*").dropDuplicates(["rental_id", "payment_id"])
+    sales = sales_columns(pairs.join(copies, "inventory_id", "left"))
+    finish_replacements(spark, path)
+    held = open_lake_table(spark, path)
+    if held is not None:
+        day = F.make_date(*days)
+        touched = [r[0] for r in changed.select(F.to_date("rental.rental_date")).distinct().collect()]
+        kept = held.where(day.isin(touched)).join(changed.select(F.col("rental_id").alias("sale_id")), "sale_id", "left_anti")
+        sales = sales.unionByName(kept)
+    replace_partitions(sales, path, days)
+
+
+def stream_sales_fact(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The sales fact kept current from arriving rentals and payments; a late payment reaches its earlier rental day."""
+    out, checkpoint = _folders(spark, "stream_sales_fact", out, checkpoint)
+    inventory = read_source(spark, root, "inventory")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                publish_sales(batch, inventory, out)
+        finally:
+            batch.unpersist()
+
+    changed = rentals_with_payments(*(file_stream(spark, root, name, max_files_per_trigger) for name in ("rentals", "payments")))
+    run_available(changed.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    tables = {name: spark.createDataFrame([], declared_schema(name)) for name in ("rentals", "payments", "inventory")}
+    schema = sales_for_rentals(tables, tables["rentals"]).schema
+    return spark.read.schema(schema).parquet(out).select(*schema.names)
+
+
 # -- reference SQL (DuckDB): each stream's final result over its whole input --
 
 STREAM_RENTALS_TO_LAKE_SQL = """
@@ -328,3 +388,13 @@ WITH e AS (SELECT inventory_id, rental_date AS at, 1 AS delta FROM rentals
 SELECT i.store_id, sum(e.delta) AS open_rentals, max(e.at) AS last_event
 FROM e JOIN inventory i ON e.inventory_id = i.inventory_id WHERE i.store_id IS NOT NULL GROUP BY i.store_id
 """
+
+STREAM_SALES_FACT_SQL = """
+SELECT r.rental_id AS sale_id, i.film_id AS movie_id, r.customer_id, i.store_id, r.staff_id,
+       year(r.rental_date) AS rental_year, month(r.rental_date) AS rental_month, day(r.rental_date) AS rental_day,
+       CAST(strftime(r.rental_date, '%Y%m%d') AS INTEGER) AS rental_date_id, CAST(strftime(r.return_date, '%Y%m%d') AS INTEGER) AS return_date_id,
+       CAST(strftime(p.payment_date, '%Y%m%d') AS INTEGER) AS payment_date_id, p.amount
+FROM rentals r LEFT JOIN inventory i ON r.inventory_id = i.inventory_id
+LEFT JOIN (SELECT DISTINCT ON (payment_id) * FROM payments) p ON p.rental_id = r.rental_id
+WHERE r.rental_date IS NOT NULL
+"""
