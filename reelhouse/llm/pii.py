@@ -7,8 +7,9 @@ different ones, so texts stay coherent and countable:
   of their form: digits stay digits, letters stay letters of their case and
   script, check digits stay right. No two values can meet, and none stays as
   it was.
-* Names after a title are made of syllables, with an ending for the title's
-  gender and letters of the name's script. They come from a keyed hash, so all
+* Names after a title or an introduction are made of syllables, with an ending for
+  the title's gender and letters of the name's script. Their words are replaced
+  wherever else they stand in the same text, so that nobody stays known by a later mention. They come from a keyed hash, so all
   names of the corpus are checked for collisions first, and made longer until
   there is none.
 """
@@ -16,6 +17,7 @@ different ones, so texts stay coherent and countable:
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -33,15 +35,59 @@ NUMBERS = re.compile(r"""(?<!\w)(?:
   | (?P<card>\d{4}(?:[ -]?\d{4}){3}(?!\w)|\d{13,19})
   | (?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})
   | (?P<ssn>\d{3}-\d{2}-\d{4}))(?!\w)""", re.X)
-SECRET = re.compile(r"""(?:password|passwd|secret|token|api[_-]?key)["']?\s*[=:]\s*["']?([^\s"',;]{6,})|\bAKIA([0-9A-Z]{16})\b""", re.I)
-HINTS = ("assw", "ASSW", "ecret", "ECRET", "oken", "OKEN", "key", "KEY", "Key", "AKIA")
+LABELLED_PHONE = re.compile(r"\b(?:[Tt]el(?:efon|éfono)?|[Tt]él(?:éphone)?|[Pp]hone|[Mm]obile?|[Ff]ax)\b[.:]*\s*(\d[\d /-]{4,}\d)(?!\w)")
+IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+IPV6 = re.compile(r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}(?![\w:])")
+STREETS = ("Street", "Road", "Avenue", "Lane", "Drive", "straße", "strasse", "gasse", "allee")
+STREET = re.compile(rf"\b(\d{{1,4}}) ([A-Z][a-z]+) (?:{'|'.join(STREETS[:5])})\b|\b([A-ZÄÖÜ][a-zäöü]+)(?:{'|'.join(STREETS[5:])}) (\d{{1,4}})\b")
+SECRET = re.compile(r"""(?:password|passwd|secret|token|api[_-]?key)["']?(?:\s*[=:]\s*["']?|\s+is\s+["']?(?=[^\s"',;]*\d))([^\s"',;]{6,})
+  |\bAKIA([0-9A-Z]{16})\b|\bBearer\s+([\w.~+/=-]{16,})""", re.I | re.X)
+HINTS = ("assw", "ASSW", "ecret", "ECRET", "oken", "OKEN", "key", "KEY", "Key", "AKIA", "earer")
 MEN, WOMEN = ("Mr", "Herr", "Señor", "Monsieur", "Господин"), ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа")
-NAME = re.compile(rf"\b(?P<title>{'|'.join(WOMEN + MEN)})\b\.? (?P<name>[^\W\d_a-z][^\W\d_]+(?:[ -][^\W\d_a-z][^\W\d_]+)?)")
+#: What stands before a name without telling a gender.
+OTHERS = ("Dr", "Prof", "y name is", "ein Name ist", "e llamo", "e m'appelle", "еня зовут")
+NAME = re.compile(rf"(?:\b(?P<title>{'|'.join(WOMEN + MEN)})|\b\w?(?:{'|'.join(OTHERS)}))\b\.? (?P<name>[^\W\d_a-z][^\W\d_]+(?:[ -][^\W\d_a-z][^\W\d_]+)?)")
+WORD = re.compile(r"[^\W\d_]+")
+#: Kinds of whole names, and what a first name alone is called then.
+NAMES = {"woman": "her first name", "man": "his first name", "person": "first name"}
 #: Letters that replace one another.
 SETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ")
 SYLLABLES = {"latin": ("bdfgklmnprstvz", "aeiou", "a", "o"), "cyrillic": ("бвгдзклмнпрст", "аеиоу", "а", "ов")}
 
 
+def names_in(text: str) -> list[tuple[int, int, str]]:
+    """Names that a title or an introduction stands before."""
+    if not any(t in text for t in WOMEN + MEN + OTHERS):
+        return []
+    return [(*m.span("name"), "person" if not m["title"] else "woman" if m["title"] in WOMEN else "man") for m in NAME.finditer(text)]
+
+
+def mentions(text: str, names: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Every place in the text where a word of these names stands by itself."""
+    known: dict[str, str] = {}
+    for start, end, kind in names:
+        for word, part in name_words(text[start:end], kind):
+            known.setdefault(word, "family" if part == "family" else NAMES[part])
+    return [(*m.span(), known[m[0]]) for m in WORD.finditer(text) if m[0] in known] if known else []
+
+
+def _iban(text: str, start: int, end: int) -> int:
+    """Where the account number ends, going back over words behind it until its check digits are right; 0 if never."""
+    while end > start + 14:
+        code = text[start:end].replace(" ", "")
+        if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+            return end
+        end = text.rfind(" ", start, end)
+    return 0
+
+
+def _is_ipv6(value: str) -> bool:
+    try:
+        return any(c.isdigit() for c in value) and ipaddress.IPv6Address(value).packed[:14] != bytes(14)  # no "a::b" of program code
+    except ValueError:
+        return False
+
+
 def spans(text: str) -> list[tuple[int, int, str]]:
     """Where personal data and secrets stand, and their kinds; overlaps go to the first and longest."""
     found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
@@ -51,12 +97,19 @@ def spans(text: str) -> list[tuple[int, int, str]]:
             if m.lastgroup == "card" and not _is_card(m[0]):  # a year or the like may stand before the card's groups
                 later = NUMBERS.match(text, m.start() + 5, end)
                 m = later if later and later.lastgroup == "card" and _is_card(later[0]) else m
-            found.append((m.start(), m.end(), m.lastgroup))
+            if m.lastgroup != "card" or len(m[0]) > 15 or _is_card(m[0]):  # shorter numbers are often those of orders
+                found.append((m.start(), m.end(), m.lastgroup))
             at = m.end()
+    found += [(*m.span(1), "phone") for m in LABELLED_PHONE.finditer(text)]
+    found += [(m.start(), end, "iban") for m in IBAN.finditer(text) if (end := _iban(text, *m.span()))]
+    if any(w in text for w in STREETS):
+        found += [(*m.span(g), "address") for m in STREET.finditer(text) for g in range(1, 5) if m[g]]
+    if text.count(":") > 1:
+        found += [(*m.span(), "ip") for m in IPV6.finditer(text) if _is_ipv6(m[0])]
     if any(h in text for h in HINTS):
         found += [(*m.span(m.lastindex), "secret") for m in SECRET.finditer(text)]
-    if any(t in text for t in WOMEN + MEN):
-        found += [(*m.span("name"), "woman" if m["title"] in WOMEN else "man") for m in NAME.finditer(text)]
+    names = names_in(text)
+    found += names + mentions(text, names)
     out: list[tuple[int, int, str]] = []
     for s in sorted(found, key=lambda s: (s[0], -s[1])):
         if not out or s[0] >= out[-1][1]:
@@ -145,13 +198,23 @@ def name_words(value: str, kind: str) -> list[tuple[str, str]]:
 
 def surrogate(value: str, kind: str, key: bytes, more: int = 0) -> str:
     """The replacement of one value; spelling variants of a value keep their form and agree otherwise."""
-    if kind in ("woman", "man"):
+    if kind in NAMES.values() or kind == "family":
+        return _name(value, next((k for k, first in NAMES.items() if first == kind), kind), key, more)
+    if kind in NAMES:
         made = [_name(w, k, key, more) for w, k in name_words(value, kind)]
         return re.search("[ -]|$", value)[0].join(made)
     if kind == "email":
         return replaced(value.lower().rpartition(".")[0], key, kind) + "." + value.lower().rpartition(".")[2]
-    if kind == "secret":
+    if kind in ("secret", "address"):
         return replaced(value, key, kind)
+    if kind == "iban":
+        code = value.replace(" ", "")
+        account = replaced(code[4:], key, kind)
+        check = 98 - int("".join(str(int(c, 36)) for c in account + code[:2] + "00")) % 97
+        new = iter(f"{code[:2]}{check:02}{account}")
+        return "".join(c if c == " " else next(new) for c in value)
+    if kind == "ip" and ":" in value:
+        return str(ipaddress.IPv6Address(permuted(int(ipaddress.IPv6Address(value)), 1 << 128, key)))
     if kind == "ip":
         n = 0
         for part in value.split("."):
@@ -177,8 +240,7 @@ def syllables_needed(docs: DataFrame, key: bytes, text: str = "text") -> int:
     """
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = {(w.lower(), w, k) for t in b.column(0).to_pylist() if t and any(x in t for x in WOMEN + MEN)
-                     for m in NAME.finditer(t) for w, k in name_words(m["name"], "woman" if m["title"] in WOMEN else "man")}
+            found = {(w.lower(), w, k) for t in b.column(0).to_pylist() if t for start, end, kind in names_in(t) for w, k in name_words(t[start:end], kind)}
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in range(3)], ["word", "form", "kind"])
 
     found = docs.select(F.col(text)).mapInArrow(names, "word string, form string, kind string") \

@@ -211,6 +211,34 @@ def test_surrogates_keep_kind_form_and_identity(spark):
     assert got[3].text is None and got[4].text == "nothing here 1234"
 
 
+# Made-up personal data and credentials: the text, and what of it must not stay.
+PERSONAL = [
+    ("Frau Anna Berg rief an. Berg kam, Anna ging.", ["Anna", "Berg"]), ("Hello, my name is John Smith. Smith speaking.", ["John", "Smith"]),
+    ("Ask Dr. Jane Doe", ["Jane", "Doe"]), ("the password is hunter22", ["hunter22"]), ("Authorization: Bearer abcdef0123456789abcd", ["abcdef0123456789abcd"]),
+    ("Tel. 030 1234567", ["1234567"]), ("from 2001:db8:0:1::17 today", ["2001:db8:0:1::17"]), ("lives at 12 Maple Street", ["12", "Maple"]),
+    ("wohnt Hauptstraße 12", ["Haupt", "12"]), ("DE89 3704 0044 0532 0130 00 BIC", ["3704 0044", "0532 0130"]),
+]
+
+
+@pytest.mark.parametrize("text,values", PERSONAL)
+def test_personal_data_of_many_kinds_gives_way(spark, text, values):
+    found = pii.spans(text)
+    new, end = "", 0
+    for start, stop, kind in found:
+        new, end = new + text[end:start] + pii.surrogate(text[start:stop], kind, b"test key"), stop
+    new += text[end:]
+    assert not [v for v in values if v in new], new
+    assert [(k, len(new[a:b].split())) for a, b, k in pii.spans(new)] == [(k, len(text[a:b].split())) for a, b, k in found]
+
+
+def test_later_mentions_get_the_same_surrogate_and_other_text_stays():
+    text = "Frau Anna Berg rief an. Berg kam, Anna ging."
+    new = [pii.surrogate(text[a:b], kind, b"test key") for a, b, kind in pii.spans(text)]
+    assert new[0].split() == [new[2], new[1]]
+    for clean in ("order 1234567890123", "at 12:30:45", "std::vector a::b", "the secret is patience", "form AB12 CDEF GHIJ KLMN", "a street of 12 houses"):
+        assert pii.spans(clean) == []
+
+
 @pytest.mark.parametrize("before", ["", "2025 ", "12345 "])
 @pytest.mark.parametrize("card", ["4111111111111111", "4111 1111 1111 1111", "41111111111111111", "411111111111111111", "4111111111111111111"])
 def test_cards_of_any_length_are_found_after_other_numbers(before, card):
