@@ -49,6 +49,9 @@ def near_words(counts: DataFrame) -> DataFrame:
     ``counts`` holds different words and their numbers (word, n). An edit
     that could stand at several places (one more ``l`` in ``hello``) counts at the
     last of them, so a pair that meets in several quarters is returned for one.
+
+    Words compress so well that millions of them are a small file. Going by its size, Spark would
+    copy all their grams through the driver to every executor; the hint has them sorted and merged instead.
     """
     chunks = F.array(*[F.struct(F.lit(q).alias("quarter"), _intact("word", q, 0).alias("intact")) for q in range(4)])
     grams = F.array(*[F.struct(F.lit(longer).alias("longer"), _intact("word", q, longer).alias("intact"))
@@ -56,7 +59,7 @@ def near_words(counts: DataFrame) -> DataFrame:
     a = counts.select(F.col("word").alias("a"), F.col("n").alias("n_a"), F.inline(chunks))
     b = counts.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.inline(grams))
     upto = "cast(char_length(a) * (quarter + 1) div 4 as int)"
-    return a.join(b, "intact").where("char_length(b) = char_length(a) + longer and (longer = 1 or a < b)") \
+    return a.join(b.hint("merge"), "intact").where("char_length(b) = char_length(a) + longer and (longer = 1 or a < b)") \
         .where(f"quarter = 3 or substring(a, 1, {upto}) != substring(b, 1, {upto})") \
         .where(F.levenshtein("a", "b", 1) == 1).select("a", "n_a", "b", "n_b")
 
@@ -85,7 +88,7 @@ def spelling_variants(words: DataFrame, word: str = "word", shortest: int = 7, l
     linked = written(counts.join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(is_form, F.col("best.near")).alias("form"), F.when(is_form, -F.col("best.col1")).alias("form_n")), "word-forms")
-    return linked.join(_roots(linked), "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return linked.join(_roots(linked).hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def _roots(linked: DataFrame) -> DataFrame:
@@ -93,11 +96,12 @@ def _roots(linked: DataFrame) -> DataFrame:
 
     Every round doubles the links that are followed at once. Counts grow at
     least twofold with each link, so six rounds reach the end of any chain.
+    Links are merged, not broadcast, as in ``near_words``.
     """
     roots = linked.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = written(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "word-roots")
+        moved = written(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "word-roots")
         roots = moved.drop("next")
         if moved.where("next is not null").isEmpty():
             return roots

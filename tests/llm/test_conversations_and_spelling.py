@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.llm import chat, conversation_tree, spelling
+from reelhouse.llm.columns import written
 from tests.conftest import spark
 
 TURNS = "conv_id long, turn int, role string, text string, part int, node string, a long, last string"
@@ -103,6 +105,13 @@ def test_near_words_equal_all_pairs_compared(spark):
     assert got == Counter({order(a, b) for a in words for b in words if near(a, b)})
 
 
+def test_no_word_list_is_broadcast_however_small_its_file(spark):
+    counts = written(spark.range(500).selectExpr("concat('word', id) as word", "id as n"), "words")
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (
+        spelling.near_words(counts), spelling.spelling_variants(counts.withColumn("n", F.explode(F.array(F.lit(1), F.lit(2))))))]
+    assert all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans)
+
+
 def test_forms_lead_to_roots(spark):
     counts = {"necessary": 200, "necesary": 20, "necesry": 2, "neccesary": 20, "recesary": 2, "shorts": 50, "single!": 1, None: 9}
     words = spark.createDataFrame([(w, "n", "r") for w, n in counts.items() for _ in range(n)], "word string, n string, root string")
