@@ -133,3 +133,9 @@ def test_households_follow_chains(spark):
         F.concat(F.lit("e:"), email_key("email")))).alias("token"))
     got = dict(connected_components(df, tokens, entity="customer_id").collect())
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6}
+
+
+def test_distinct_customer_sketches_are_made_range_by_range(spark, sf0001):
+    plan = analytics.approx_distinct_customers(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("partial_approx_count_distinct"):]
+    assert "rangepartitioning(store_id" in below and below.index("Exchange rangepartitioning") < below.index("Scan parquet")
