@@ -82,6 +82,9 @@ def first_unseen(members: DataFrame, scores: DataFrame, seen: DataFrame, k: int)
     ``scores`` holds ``taste, film_id, score`` for the whole catalogue; equal scores go by film_id. A customer
     who rented n films looks at the first n + ``k`` places of their group's
     list, which hold ``k`` new ones if the catalogue does.
+
+    Only the near places are broadcast. Everything else grows with customers or films, and its files
+    compress so well that Spark would take it for small, so it is merged.
     """
     lists = written(running(scores.select("taste", "film_id", (-F.col("score")).alias("worse"), F.lit(1).alias("one")), "taste",
                             ["worse", "film_id"], {"better": ("sum", "one")})
@@ -89,8 +92,8 @@ def first_unseen(members: DataFrame, scores: DataFrame, seen: DataFrame, k: int)
     looked = members.select("customer_id", "taste", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n") + k)).alias("place"))
     near, far = F.col("place") <= NEAR_PLACES, F.col("place") > NEAR_PLACES
     offered = looked.where(near).join(F.broadcast(lists.where(near)), ["taste", "place"]).unionByName(
-        looked.where(far).join(lists.where(far), ["taste", "place"]))
-    new = offered.join(seen, ["customer_id", "film_id"], "left_anti")
+        looked.where(far).join(lists.where(far).hint("merge"), ["taste", "place"]))
+    new = offered.join(seen.hint("merge"), ["customer_id", "film_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     return new.select("customer_id", rank.alias("rank"), "film_id").where(F.col("rank") <= k)
 
@@ -106,7 +109,7 @@ def recommend_films(rented: DataFrame, films: DataFrame, k: int = 10, groups: in
     sizes = members.groupBy("taste").agg(F.count(F.lit(1)).alias("_size"))
     everyone = members.count()
     overall = seen.groupBy("film_id").agg((F.count(F.lit(1)) / F.lit(max(everyone, 1))).alias("_share"))
-    own = seen.join(members, "customer_id").groupBy("taste", "film_id").agg(F.count(F.lit(1)).alias("_own"))
+    own = seen.join(members.hint("merge"), "customer_id").groupBy("taste", "film_id").agg(F.count(F.lit(1)).alias("_own"))
     catalogue = films.select("film_id").distinct().join(overall, "film_id", "left").withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     share = (F.coalesce("_own", F.lit(0)) + 10 * F.coalesce("_share", F.lit(0.0))) / (F.col("_size") + 10)
     scores = catalogue.join(sizes, "taste").join(own, ["taste", "film_id"], "left").select("taste", "film_id", share.alias("score"))
@@ -123,16 +126,23 @@ def popular_films(rented: DataFrame, films: DataFrame, k: int = 10) -> DataFrame
     return first_unseen(members, scores, seen, k)
 
 
-def hit_rate(lists: DataFrame, rented: DataFrame, later: DataFrame) -> tuple[float | None, int]:
-    """Share of tested customers who later rented a film on their list, and their number.
+def list_hits(lists: DataFrame, rented: DataFrame, later: DataFrame) -> DataFrame:
+    """Each tested customer, and whether they later rented a film on their list: ``customer_id, hit`` (1 or 0).
 
     Tested are customers known from ``rented`` who later rent a film that is new to them.
+    Lists are merged with rentals: ten films for everybody are a small file, but too many rows to broadcast.
     """
     known = rented.select("customer_id").distinct()
-    new = later.select("customer_id", "film_id").distinct().join(known, "customer_id", "left_semi") \
-        .join(rented, ["customer_id", "film_id"], "left_anti")
-    hits = new.join(lists.select("customer_id", "film_id", F.lit(1).alias("_hit")), ["customer_id", "film_id"], "left")
-    share, tested = hits.groupBy("customer_id").agg(F.max(F.coalesce("_hit", F.lit(0))).alias("_hit")).agg(F.avg("_hit"), F.count(F.lit(1))).first()
+    new = later.select("customer_id", "film_id").distinct().join(known.hint("merge"), "customer_id", "left_semi") \
+        .join(rented.hint("merge"), ["customer_id", "film_id"], "left_anti")
+    listed = lists.select("customer_id", "film_id", F.lit(1).alias("_hit"))
+    return new.join(listed.hint("merge"), ["customer_id", "film_id"], "left") \
+        .groupBy("customer_id").agg(F.max(F.coalesce("_hit", F.lit(0))).alias("hit"))
+
+
+def hit_rate(lists: DataFrame, rented: DataFrame, later: DataFrame) -> tuple[float | None, int]:
+    """Share of tested customers who later rented a film on their list, and their number."""
+    share, tested = list_hits(lists, rented, later).agg(F.avg("hit"), F.count(F.lit(1))).first()
     return share, tested
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans import defaults, online
 from reelhouse.plans.models import binned_auc
+from reelhouse.session import written
 from reelhouse.sources.tables import read_source
 from tests.conftest import data_dir
 
@@ -36,6 +37,20 @@ def test_popular_list_equals_a_plain_count(spark):
     assert online.hit_rate(online.popular_films(rented, films, k=2), rented, later) == (0.5, 2)
 
 
+def test_only_the_near_places_of_lists_are_broadcast(spark):
+    def table(*columns):
+        return written(spark.range(50).selectExpr(*columns), "small_file")
+
+    broadcasts = lambda df: df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+    seen = table("id as customer_id", "id as film_id")
+    members, scores = table("id as customer_id", "0 as taste", "1L as n"), table("0 as taste", "id as film_id", "1.0D as score")
+    lists = online.first_unseen(members, scores, seen, 10)
+    assert broadcasts(lists) == 1 and lists.count() == 500
+    later = table("id as customer_id", "id div 2 as film_id")
+    hits = online.list_hits(written(lists, "lists"), seen, later)
+    assert broadcasts(hits) == 0 and hits.count() == 49
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_churn_scores_hold_up_in_the_next_ninety_days(spark, scale):
     root = data_dir(scale)
